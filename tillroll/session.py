@@ -59,8 +59,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no earlier run has used."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A path that no earlier run has used: under the shared folder, or under ``label`` if it is a path."""
+    base = label if "/" in label else f"{shared_dir(spark)}/{label}"
+    return f"{base}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

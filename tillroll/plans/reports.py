@@ -28,6 +28,7 @@ from tillroll.operators.baselines import (
     between_half_open,
 )
 from tillroll.schema import MONEY_SUM
+from tillroll.session import stage
 
 Factor = float | int | str | Decimal
 
@@ -77,17 +78,22 @@ def customer_spend(customer_order: DataFrame, order_details: DataFrame) -> DataF
 
 def customers_above_avg_spend(person: DataFrame, customer_account: DataFrame, customer_order: DataFrame,
                               order_details: DataFrame, born_from: object = "2000-01-01",
-                              born_to: object = "2010-12-31", keep_person_id: bool = False) -> DataFrame:
+                              born_to: object = "2010-12-31", keep_person_id: bool = False,
+                              staged: bool = True) -> DataFrame:
     """Card holders born in ``[born_from, born_to]`` who spent more than the average card holder.
 
     A card holder is an account with a card number. The baseline is the mean
     spend of card holders having at least one line, with no birth filter.
     Columns ``surname``, ``name``, ``total_expenses`` (double), ordered by
     spend, surname, then person id; ``keep_person_id`` adds ``person_id``.
+    With ``staged`` the per-card-holder totals are written once and both the
+    baseline and the candidates read them, instead of aggregating every line
+    twice.
     """
     holders = customer_account.where(F.col("card_number").isNotNull()).select(
         F.col("person_id").alias("customer_id"))
     spend = customer_spend(customer_order, order_details).join(holders, "customer_id", "left_semi")
+    spend = stage(spend, "card-holder-spend") if staged else spend
     born = person.where(F.col("birth_date").between(F.lit(born_from).cast("date"), F.lit(born_to).cast("date")))
     return (above_population_mean(spend, "spend")
             .join(born, F.col("customer_id") == F.col("id"))
@@ -112,21 +118,26 @@ def receipt_items(customer_order: DataFrame, order_details: DataFrame) -> DataFr
 
 def orders_above_avg_lines(customer_order: DataFrame, order_details: DataFrame,
                            start: object = dt.datetime(2021, 1, 1),
-                           end_exclusive: object = dt.datetime(2022, 1, 1)) -> DataFrame:
+                           end_exclusive: object = dt.datetime(2022, 1, 1), staged: bool = True) -> DataFrame:
     """Receipts sold in ``[start, end_exclusive)`` with more items than the all-time mean.
 
-    Columns ``order_id``, ``items_count``, ordered by items then id.
+    Columns ``order_id``, ``items_count``, ordered by items then id. With
+    ``staged`` the per-receipt item counts are written once and read by both
+    the baseline and the period filter.
     """
     items = receipt_items(customer_order, order_details)
+    items = stage(items, "receipt-items") if staged else items
     period = items.where(between_half_open("operation_time", start, end_exclusive, "timestamp_ntz"))
     return (above_population_mean(period, "items_count", population=items)
             .select("order_id", "items_count")
             .orderBy("items_count", "order_id"))
 
 
-def orders_above_avg_lines_all_years(customer_order: DataFrame, order_details: DataFrame) -> DataFrame:
+def orders_above_avg_lines_all_years(customer_order: DataFrame, order_details: DataFrame,
+                                     staged: bool = True) -> DataFrame:
     """Receipts of every year with more items than the all-time mean, with their year."""
     items = receipt_items(customer_order, order_details)
+    items = stage(items, "receipt-items") if staged else items
     return (above_population_mean(items, "items_count")
             .select("order_id", F.year("operation_time").alias("year"), "items_count"))
 

@@ -68,3 +68,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+
+
+def stage(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    Used where one expensive intermediate result feeds both a population
+    statistic and the rows compared with it: it is computed once, and later
+    stages (and task retries) start from the stored files.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

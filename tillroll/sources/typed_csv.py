@@ -171,9 +171,10 @@ def write_typed_text(df: DataFrame, path: str) -> None:
     body = F.concat_ws(",", *[F.coalesce(render(f.name, f.dataType), F.lit("")) for f in df.schema.fields])
     first_in_partition = (F.monotonically_increasing_id() % F.lit(1 << PARTITION_ROW_BITS)) == 0
     text = df.select(F.when(first_in_partition, F.concat(F.lit(header), body)).otherwise(body).alias("value"))
-    if df.isEmpty():
-        text = df.sparkSession.createDataFrame([(header.rstrip("\n"),)], "value string")
     text.write.mode("errorifexists").text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        header_only = df.sparkSession.createDataFrame([(header.rstrip("\n"),)], "value string")
+        header_only.write.mode("append").text(path)
 
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:

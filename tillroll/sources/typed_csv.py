@@ -224,13 +224,23 @@ def read_typed_text(spark: SparkSession, path: str, with_position: bool = False)
         raise ValueError(f"{path}: names line and types line do not describe one column each")
     schema = StructType([StructField(n, READ_TYPES[t.strip().upper()], True) for n, t in zip(names, types)])
     as_text = ", ".join(f"`{n}` string" for n in names)
+    raw_fields = F.split("line", ",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)", -1)
     parsed = (lines.where((F.col("line_no") > 2) & (F.col("line") != ""))
-              .withColumn("fields", F.from_csv("line", as_text, {"mode": "PERMISSIVE", "emptyValue": ""})))
-    typed = [F.col("fields")[n].try_cast(f.dataType).alias(n) for n, f in zip(names, schema.fields)]
+              .withColumn("fields", F.from_csv("line", as_text, {"mode": "PERMISSIVE", "escape": "\""}))
+              .withColumn("raw", raw_fields))
+
+    def value(i: int, name: str, dtype) -> Column:
+        text = F.col("fields")[name]
+        if dtype == READ_TYPES["CHAR"]:
+            # a quoted empty field is an empty string; an unquoted empty field is null
+            text = F.when(F.col("raw")[i] == '""', F.lit("")).otherwise(text)
+        return text
+
+    typed = [value(i, n, f.dataType).try_cast(f.dataType).alias(n)
+             for i, (n, f) in enumerate(zip(names, schema.fields))]
     failed = reduce(lambda a, b: a | b, [F.col("fields")[n].isNotNull() & F.col("fields")[n].try_cast(
         f.dataType).isNull() for n, f in zip(names, schema.fields)])
-    fields_count = F.size(F.split("line", ",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)", -1))
-    bad = failed | (fields_count != len(names))
+    bad = failed | (F.size("raw") != len(names))
     keep = (["file_name", "line_no"] if with_position else [])
     records = parsed.where(~bad).select(*keep, *typed)
     rejects = parsed.where(bad).select("file_name", "line_no", "line",

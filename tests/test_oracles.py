@@ -18,7 +18,8 @@ from tillroll.streaming import jobs as streams
 PLAN_SQL = Path(jobs.__file__).with_name("sql")
 STREAM_SQL = Path(streams.__file__).with_name("sql")
 
-ORDERED = {"products_above_min_multiple", "customers_above_avg_spend", "orders_above_avg_lines"}
+ORDERED = {"products_above_min_multiple", "customers_above_avg_spend", "orders_above_avg_lines",
+           "markets_above_avg_revenue", "products_above_avg_units"}
 
 
 def job_for(name: str):

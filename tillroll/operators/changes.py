@@ -7,7 +7,7 @@ assignment of an update sees the old row, as in SQL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +106,8 @@ def check_foreign_key(tables: Mapping[str, DataFrame], fk: ForeignKey, order: Se
 
 
 def cascade_deletes(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], root: str,
-                    predicate: Column, order: Sequence[str] | None = None) -> dict[str, DataFrame]:
+                    predicate: Column, order: Sequence[str] | None = None,
+                    keep: Callable[[DataFrame, str], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Delete rows of ``root`` matching ``predicate`` and, along every foreign key, their descendants.
 
     Tables are visited parents first. For each foreign key the deleted parent
@@ -114,21 +115,36 @@ def cascade_deletes(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Fore
     keeps the rest; rows with a null reference or a reference to a surviving
     or unknown parent stay. Returns the remaining version of every table that
     lost rows or might have (the root and its descendants).
+
+    ``keep(keys, table)``, when given, stores each table's deleted keys (for
+    example as a written table) before its children use them, so every level
+    starts from stored data instead of recomputing its ancestors.
     """
     order = list(order or tables)
     for fk in foreign_keys:
         check_foreign_key(tables, fk, order)
         if fk.parent == fk.child:
             raise ValueError(f"{fk.name}: use cascade_self_reference for a table referencing itself")
-    deleted: dict[str, DataFrame] = {root: tables[root].where(F.coalesce(predicate, F.lit(False)))}
+    keep = keep or (lambda keys, _: keys)
+    referenced = {(fk.parent, fk.parent_column) for fk in foreign_keys}
+
+    def deleted_keys(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        columns = sorted({c for t, c in referenced if t == name})
+        return {c: keep(rows.select(c).where(F.col(c).isNotNull()).distinct(), f"{name}.{c}") for c in columns}
+
+    deleted: dict[str, dict[str, DataFrame]] = {
+        root: deleted_keys(root, tables[root].where(F.coalesce(predicate, F.lit(False))))}
     remaining: dict[str, DataFrame] = {root: delete_where(tables[root], predicate)}
     for name in order:
+        gone_rows = None
         for fk in (k for k in foreign_keys if k.child == name and k.parent in deleted):
-            gone_keys = deleted[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+            gone_keys = deleted[fk.parent][fk.parent_column].select(F.col(fk.parent_column).alias(fk.column))
             current = remaining.get(name, tables[name])
             newly = current.join(gone_keys, fk.column, "left_semi").select(*current.columns)
-            deleted[name] = newly if name not in deleted else deleted[name].unionByName(newly)
+            gone_rows = newly if gone_rows is None else gone_rows.unionByName(newly)
             remaining[name] = current.join(gone_keys, fk.column, "left_anti").select(*current.columns)
+        if gone_rows is not None and name != root:
+            deleted[name] = deleted_keys(name, gone_rows)
     return remaining
 
 

@@ -89,6 +89,18 @@ def products_above_title_min_multiple(spark: SparkSession, tables_dir: str,
     return reports.products_above_title_min_multiple(*_t(spark, tables_dir, "product"), factor=factor)
 
 
+def markets_above_avg_revenue(spark: SparkSession, tables_dir: str, start: object = dt.datetime(2021, 1, 1),
+                              end_exclusive: object = dt.datetime(2022, 1, 1)) -> DataFrame:
+    """Markets whose revenue in the period beats the average market of the period."""
+    return reports.markets_above_avg_revenue(*_t(spark, tables_dir, "customer_order", "order_details"),
+                                             start, end_exclusive)
+
+
+def products_above_avg_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products sold in more units than the average catalogue product."""
+    return reports.products_above_avg_units(*_t(spark, tables_dir, "order_details", "product"))
+
+
 # ------------------------------------------------------------------ tables
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,15 +275,16 @@ def delete_where_in_set(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def delete_cascade(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete cardless accounts, their receipts and those receipts' lines; return the remaining lines.
 
-    Tables are written parents first, and each child's deletions are computed
-    from its parent's stored deleted keys, so every step starts from stored
-    data.
+    The deleted keys of each parent are stored (under ``deleted/``) before
+    its children use them, and the remaining tables are written parents
+    first, so every step starts from stored data.
     """
     names = ["customer_account", "customer_order", "order_details"]
     tables = dict(zip(names, _t(spark, tables_dir, *names)))
     keys = [fk for fk in FOREIGN_KEYS if fk.child in names and fk.parent in names]
-    remaining = changes.cascade_deletes(tables, keys, "customer_account", F.col("card_number").isNull(), names)
     target = _out(spark, out_dir, "cascade")
+    remaining = changes.cascade_deletes(tables, keys, "customer_account", F.col("card_number").isNull(), names,
+                                        keep=lambda df, label: write_new(df, f"{target}/deleted/{label}"))
     stored = {name: write_new(remaining[name], table_path(target, name)) for name in names}
     return stored["order_details"]
 

@@ -142,6 +142,34 @@ def orders_above_avg_lines_all_years(customer_order: DataFrame, order_details: D
             .select("order_id", F.year("operation_time").alias("year"), "items_count"))
 
 
+def markets_above_avg_revenue(customer_order: DataFrame, order_details: DataFrame,
+                              start: object = dt.datetime(2021, 1, 1),
+                              end_exclusive: object = dt.datetime(2022, 1, 1)) -> DataFrame:
+    """Markets whose exact revenue in ``[start, end_exclusive)`` beats the mean market revenue of the period.
+
+    The population is every market with at least one receipt line sold in the
+    period. Columns ``market_id``, ``revenue`` (decimal), ordered by revenue
+    then market.
+    """
+    spend = receipt_spend(order_details).withColumnRenamed("customer_order_id", "id")
+    period = customer_order.where(between_half_open("operation_time", start, end_exclusive, "timestamp_ntz"))
+    revenue = (period.select("id", "market_id").join(spend, "id")
+               .groupBy("market_id").agg(F.sum("spend").cast(MONEY_SUM).alias("revenue")))
+    return above_population_mean(revenue, "revenue").orderBy("revenue", "market_id")
+
+
+def products_above_avg_units(order_details: DataFrame, product: DataFrame) -> DataFrame:
+    """Catalogue products sold in more units than the average catalogue product (unsold ones count as 0).
+
+    Columns ``product_id``, ``units``, ordered by units then product id.
+    """
+    units = (order_details.where(F.col("product_id").isNotNull()).groupBy("product_id")
+             .agg(F.sum("product_amount").cast("bigint").alias("units")))
+    catalogue = (product.select(F.col("id").alias("product_id")).join(units, "product_id", "left")
+                 .select("product_id", F.coalesce("units", F.lit(0)).cast("bigint").alias("units")))
+    return above_population_mean(catalogue, "units").orderBy("units", "product_id")
+
+
 REPORTS = {
     "products_above_min_multiple": (("product", "product_title"), products_above_min_multiple),
     "customers_above_avg_spend": (("person", "customer_account", "customer_order", "order_details"),

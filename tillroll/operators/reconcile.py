@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import stage
 
 
 def compare_shape(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -56,11 +56,10 @@ def with_position(df: DataFrame) -> DataFrame:
     (one small row per partition, a bounded broadcast), offsets are summed
     over partitions, and each row adds its index within its partition, taken
     from the low bits of ``monotonically_increasing_id``. The tagged rows are
-    checkpointed so that the ids stay fixed if a stage is recomputed.
+    stored once so that the ids stay fixed if a stage is recomputed.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (df.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = stage(df.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id()),
+                   "positioned")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -29,7 +29,7 @@ from tillroll.functions.typed_text import (
     type_name,
 )
 from tillroll.schema import EXPORT_COLUMNS, EXPORT_TYPES, MONEY
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import stage
 
 NAMES_LINE = ",".join(EXPORT_COLUMNS)
 TYPES_LINE = ",".join(EXPORT_TYPES)
@@ -183,15 +183,13 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file split is read by one task in order, so a line's position within
     its split is its row id minus the split's first row id; splits of one file
     are then offset by the line counts of the splits before them (one small
-    row per split). The row ids are fixed by checkpointing the raw read.
+    row per split). The row ids are fixed by storing the raw read once.
     """
-    ensure_checkpoint_dir(spark)
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("row_id"),
-                   F.col("value").alias("line"))
-           .checkpoint(eager=True))
+    raw = stage(spark.read.text(path)
+                .select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("row_id"),
+                        F.col("value").alias("line")), "numbered-lines")
     splits = raw.groupBy("file_name", "block").agg(F.min("row_id").alias("first_id"),
                                                    F.count(F.lit(1)).alias("lines"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

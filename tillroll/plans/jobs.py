@@ -153,6 +153,31 @@ def filter_compare_range(spark: SparkSession, tables_dir: str, low: object = 10,
     return product.where((F.col("price") >= lo) & (F.col("price") < hi))
 
 
+def people_born_between(spark: SparkSession, tables_dir: str, born_from: object = "2000-01-01",
+                        born_to: object = "2010-12-31") -> DataFrame:
+    """People born in ``[born_from, born_to]``, both bounds inclusive; unknown birth dates never qualify."""
+    person, = _t(spark, tables_dir, "person")
+    return person.where(F.col("birth_date").between(F.lit(born_from).cast("date"), F.lit(born_to).cast("date")))
+
+
+def receipt_lines_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every receipt line with its market, customer and product title, joined along the foreign keys.
+
+    Inner joins: lines of missing receipts, of unknown products and of
+    untitled products drop out. The catalogue tables are small next to the
+    lines and the optimizer broadcasts them when their measured size allows;
+    the receipts are joined on their key.
+    """
+    details, order, product, title = _t(spark, tables_dir, "order_details", "customer_order", "product",
+                                        "product_title")
+    receipts = order.select(F.col("id").alias("customer_order_id"), "market_id", "customer_id")
+    products = product.select(F.col("id").alias("product_id"), "product_title_id")
+    titles = title.select(F.col("id").alias("product_title_id"), "title")
+    return (details.join(receipts, "customer_order_id").join(products, "product_id").join(titles, "product_title_id")
+            .select("customer_order_id", "market_id", "customer_id", "product_id", "title", "price_with_discount",
+                    "product_amount"))
+
+
 def left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every receipt with its number of lines, 0 when it has none."""
     order, details = _t(spark, tables_dir, "customer_order", "order_details")

@@ -103,7 +103,7 @@ def ingest_order_exports(spark: SparkSession, tables_dir: str, state_dir: str |
     run_id = new_folder(spark, "run").rsplit("/", 1)[1]
     parsed_dir = f"{state_dir}/parsed/{run_id}"
     records, quarantine = parsed_exports(spark, lines, parsed_dir)
-    redelivered = redelivered_files(lines)
+    redelivered = write_new(redelivered_files(lines), f"{state_dir}/redelivered/{run_id}")
     fresh = records.join(redelivered, "file_name", "left_anti")
     if registry is not None:
         fresh = fresh.join(registry.select("file_name"), "file_name", "left_anti")

@@ -4,13 +4,15 @@ Money is ``decimal(18,4)``. Spend is added as decimals, so a distributed sum
 does not depend on how rows were split between tasks, and comparisons with a
 mean are made without dividing: ``v > sum / n`` is evaluated as
 ``v * n > sum``, which keeps every digit (Spark rounds a decimal average).
+The count and the sum come from one small aggregation and enter the filter as
+constants.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import MONEY_SUM
@@ -26,20 +28,26 @@ def exact_sum(expr: Column) -> Column:
     return F.sum(expr).cast(MONEY_SUM)
 
 
-def above_mean(value: Column, stats: Column, strict: bool = True) -> Column:
-    """Whether ``value`` beats the mean described by ``stats``.
+def population_mean(population: DataFrame, measure: str) -> tuple[int, object]:
+    """``(n, total)``: how many non-null values ``measure`` has in ``population`` and their exact sum.
 
-    ``stats`` is a struct with fields ``n`` (number of values) and ``total``
-    (their exact sum), typically a scalar subquery. With no values the result
-    is false, as comparing with a null mean is never true.
+    One small aggregation job whose single row comes back to the driver. The
+    statistic then enters later filters as a constant, so the population is
+    aggregated once however often the statistic is used.
     """
-    scaled = value * stats["n"]
-    return (stats["n"] > 0) & (scaled > stats["total"] if strict else scaled >= stats["total"])
+    row = population.agg(F.count(measure).alias("n"), F.sum(measure).alias("total")).first()
+    return row["n"], row["total"]
 
 
-def mean_stats(measure: str) -> Column:
-    """Aggregate giving the ``n``/``total`` struct that ``above_mean`` expects."""
-    return F.struct(F.count(measure).alias("n"), F.sum(measure).alias("total"))
+def above_mean(value: Column, n: int, total: object, strict: bool = True) -> Column:
+    """Whether ``value`` beats the mean ``total / n``, compared exactly as ``value * n`` against ``total``.
+
+    With no values (``n == 0``) nothing beats the mean.
+    """
+    if not n:
+        return F.lit(False)
+    scaled = value * F.lit(n)
+    return scaled > F.lit(total) if strict else scaled >= F.lit(total)
 
 
 def as_decimal_literal(value: float | int | str | Decimal) -> Column:

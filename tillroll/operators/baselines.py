@@ -1,8 +1,11 @@
 """Keep the rows or groups that beat a statistic of their whole population.
 
-The statistic is a scalar subquery: Spark runs it once as its own job and
-hands a single value to the filter, so the population never has to sit in one
-partition (a global window would move every row to one task).
+The statistic is computed by its own aggregation over the whole population
+(partial aggregates per task, one row at the end) and reaches the filter as a
+single value, so the population never has to sit in one partition, as a
+global window would make it. A minimum is a scalar subquery inside the plan;
+a mean needs two numbers (count and exact sum), which are fetched as one row
+so that the population is aggregated once rather than once per number.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import above_mean, as_decimal_literal, mean_stats
+from tillroll.functions.money import above_mean, as_decimal_literal, population_mean
 
 
 def at_least_multiple_of_min(df: DataFrame, value: str, factor: float | int | str | Decimal = 2,
@@ -45,10 +48,15 @@ def at_least_multiple_of_group_min(df: DataFrame, group: str, value: str,
 
 def above_population_mean(df: DataFrame, measure: str, population: DataFrame | None = None,
                           strict: bool = True) -> DataFrame:
-    """Rows whose ``measure`` beats the exact mean of ``measure`` over ``population``."""
+    """Rows whose ``measure`` beats the exact mean of ``measure`` over ``population``.
+
+    Runs the aggregation of the mean right away; the returned DataFrame is
+    lazy. When ``df`` is derived from an expensive ``population``, stage the
+    population first so that both read stored data.
+    """
     population = df if population is None else population
-    stats = population.select(mean_stats(measure)).scalar()
-    return df.where(above_mean(F.col(measure), stats, strict))
+    n, total = population_mean(population, measure)
+    return df.where(above_mean(F.col(measure), n, total, strict))
 
 
 def between_half_open(column: str, start: object, end_exclusive: object, dtype: str) -> Column:

@@ -5,8 +5,8 @@ IN`` is different: one null in the subquery makes every test unknown, an empty
 subquery makes every test true, and a null key is never ``NOT IN`` a non-empty
 set. Spark plans ``NOT IN`` as a null-aware anti join that must broadcast the
 subquery, and falls back to a nested loop when it cannot, so here it is an
-ordinary (shuffled or broadcast, as the optimizer decides) anti join guarded
-by two scalars about the subquery.
+ordinary (shuffled or broadcast, as the optimizer decides) anti join, chosen
+after one small aggregation has checked the subquery for emptiness and nulls.
 """
 
 from __future__ import annotations
@@ -35,12 +35,19 @@ def not_exists_match(left: DataFrame, key: str, right: DataFrame, right_key: str
 
 
 def not_in_set(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """Rows of ``left`` whose ``key`` is ``NOT IN`` ``right[right_key]`` in the SQL sense."""
-    stats = right.select(F.struct(F.count(F.lit(1)).alias("rows"),
-                                  F.count_if(F.col(right_key).isNull()).alias("nulls"))).scalar()
-    survivors = (left.join(_keys(right.where(F.col(right_key).isNotNull()), right_key, key), key, "left_anti")
-                 .select(*left.columns))
-    return survivors.where((stats["rows"] == 0) | ((stats["nulls"] == 0) & F.col(key).isNotNull()))
+    """Rows of ``left`` whose ``key`` is ``NOT IN`` ``right[right_key]`` in the SQL sense.
+
+    One small aggregation first tells whether the subquery is empty or holds
+    a null; the plan is then the matching case: every row, no row, or an anti
+    join on the non-null keys.
+    """
+    guard = right.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(right_key).isNull()).alias("nulls")).first()
+    if guard["rows"] == 0:
+        return left
+    if guard["nulls"] > 0:
+        return left.where(F.lit(False))
+    return (left.where(F.col(key).isNotNull())
+            .join(_keys(right, right_key, key), key, "left_anti").select(*left.columns))
 
 
 def delete_in_set(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:

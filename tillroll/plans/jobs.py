@@ -275,10 +275,10 @@ def update_where(spark: SparkSession, tables_dir: str, threshold: object = 1, in
 
 def update_where_above_mean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lower by one the prices strictly above the exact mean price (taken before the change)."""
-    from tillroll.functions.money import above_mean, mean_stats
+    from tillroll.functions.money import above_mean, population_mean
     product, = _t(spark, tables_dir, "product")
-    stats = product.select(mean_stats("price")).scalar()
-    new = changes.update_where(product, {"price": F.col("price") - F.lit(1)}, above_mean(F.col("price"), stats))
+    n, total = population_mean(product, "price")
+    new = changes.update_where(product, {"price": F.col("price") - F.lit(1)}, above_mean(F.col("price"), n, total))
     return write_new(new, _out(spark, out_dir, "product"))
 
 

@@ -19,7 +19,8 @@ PLAN_SQL = Path(jobs.__file__).with_name("sql")
 STREAM_SQL = Path(streams.__file__).with_name("sql")
 
 ORDERED = {"products_above_min_multiple", "customers_above_avg_spend", "orders_above_avg_lines",
-           "markets_above_avg_revenue", "products_above_avg_units"}
+           "markets_above_avg_revenue", "products_above_avg_units", "customers_above_avg_basket",
+           "markets_below_avg_card_share"}
 
 
 def job_for(name: str):

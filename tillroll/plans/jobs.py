@@ -101,6 +101,17 @@ def products_above_avg_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.products_above_avg_units(*_t(spark, tables_dir, "order_details", "product"))
 
 
+def customers_above_avg_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card holders whose mean receipt total beats the mean receipt total of all card holders."""
+    return reports.customers_above_avg_basket(*_t(spark, tables_dir, "customer_account", "customer_order",
+                                                  "order_details"))
+
+
+def markets_below_avg_card_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markets whose share of card-holder receipts is below the chain-wide share."""
+    return reports.markets_below_avg_card_share(*_t(spark, tables_dir, "customer_account", "customer_order"))
+
+
 # ------------------------------------------------------------------ tables
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +260,7 @@ def global_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     product, = _t(spark, tables_dir, "product")
     n = F.count("price")
     return product.agg(F.min("price").cast("double").alias("min_price"),
-                       F.try_divide(F.sum("price"), n).cast("double").alias("avg_price"),
+                       F.try_divide(F.sum("price").cast("double"), n).alias("avg_price"),
                        F.max("price").cast("double").alias("max_price"), n.alias("priced"))
 
 

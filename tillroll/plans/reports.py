@@ -170,6 +170,52 @@ def products_above_avg_units(order_details: DataFrame, product: DataFrame) -> Da
     return above_population_mean(catalogue, "units").orderBy("units", "product_id")
 
 
+def customers_above_avg_basket(customer_account: DataFrame, customer_order: DataFrame, order_details: DataFrame,
+                               staged: bool = True) -> DataFrame:
+    """Card holders whose mean receipt total beats the mean receipt total of all card holders.
+
+    Only receipts with lines count. A card holder's mean is ``spend /
+    receipts``; the baseline is the chain's card-holder spend over its
+    card-holder receipts. Both are ratios, compared exactly by cross
+    multiplication. Columns ``customer_id``, ``receipts``, ``avg_basket``
+    (double), ordered by average basket then customer.
+    """
+    holders = customer_account.where(F.col("card_number").isNotNull()).select(
+        F.col("person_id").alias("customer_id"))
+    spend = customer_spend(customer_order, order_details).join(holders, "customer_id", "left_semi")
+    spend = stage(spend, "card-holder-spend") if staged else spend
+    totals = spend.agg(F.sum("receipts").alias("receipts"), F.sum("spend").alias("spend")).first()
+    if not totals["receipts"]:
+        return spend.where(F.lit(False)).select("customer_id", "receipts", F.lit(None).cast("double").alias("avg_basket"))
+    beats = F.col("spend") * F.lit(totals["receipts"]) > F.col("receipts") * F.lit(totals["spend"])
+    return (spend.where(beats)
+            .select("customer_id", "receipts",
+                    (F.col("spend").cast("double") / F.col("receipts")).alias("avg_basket"))
+            .orderBy("avg_basket", "customer_id"))
+
+
+def markets_below_avg_card_share(customer_account: DataFrame, customer_order: DataFrame) -> DataFrame:
+    """Markets whose share of receipts made by card holders is below the chain-wide share.
+
+    A receipt counts as a card receipt when its customer has an account with
+    a card number. Columns ``market_id``, ``receipts``, ``card_receipts`` and
+    ``card_share`` (double), ordered by share then market; shares are
+    compared exactly by cross multiplication.
+    """
+    holders = customer_account.where(F.col("card_number").isNotNull()).select(
+        F.col("person_id").alias("customer_id"), F.lit(1).alias("_card"))
+    per_market = (customer_order.select("market_id", "customer_id").join(holders, "customer_id", "left")
+                  .groupBy("market_id")
+                  .agg(F.count(F.lit(1)).alias("receipts"), F.count("_card").alias("card_receipts")))
+    chain = per_market.agg(F.sum("receipts").alias("receipts"), F.sum("card_receipts").alias("card")).first()
+    if not chain["receipts"]:
+        return per_market.withColumn("card_share", F.lit(None).cast("double")).where(F.lit(False))
+    below = F.col("card_receipts") * F.lit(chain["receipts"]) < F.lit(chain["card"]) * F.col("receipts")
+    return (per_market.where(below)
+            .withColumn("card_share", F.col("card_receipts") / F.col("receipts"))
+            .orderBy("card_share", "market_id"))
+
+
 REPORTS = {
     "products_above_min_multiple": (("product", "product_title"), products_above_min_multiple),
     "customers_above_avg_spend": (("person", "customer_account", "customer_order", "order_details"),

@@ -49,6 +49,11 @@ def test_order_spend_resumes_without_double_counting(spark, small_dir, tmp_path)
     final = streams.order_spend_stream(spark, small_dir, state, max_files_per_trigger=1, source_glob=glob)
     expected = jobs.spend_by_customer(spark, small_dir).select("customer_id", "total_expenses")
     assert_same_rows(rows(final), rows(expected))
+    snapshots = sorted(p.name for p in (tmp_path / "state" / "snapshots").iterdir())
+    assert len(snapshots) == 2
+    again = streams.order_spend_stream(spark, small_dir, state, max_files_per_trigger=1, source_glob=glob)
+    assert_same_rows(rows(again), rows(expected))
+    assert sorted(p.name for p in (tmp_path / "state" / "snapshots").iterdir()) == snapshots
 
 
 def test_catalogue_stream_applies_late_changes_by_time(spark, small_dir, tmp_path):

@@ -4,7 +4,9 @@ A table is streamed from its Parquet files: a glob naming the table lets the
 file source watch the table-set folder for that table's files. Results are
 written by ``foreachBatch`` into ``<sink>/batch_id=<n>``; a micro-batch that
 is replayed after a failure overwrites its own folder, so together with the
-query's checkpoint every batch lands exactly once.
+query's checkpoint every batch lands exactly once. Update-mode results are
+read back as the latest value per key, from the newest snapshot plus the
+batches after it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.schema import TABLES
 
@@ -62,3 +65,53 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str
     """For update-mode output: each key's values from the last micro-batch that updated it."""
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``folder`` whose write has completed."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    numbers = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
+def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str],
+                schema: StructType, compact: bool = True) -> DataFrame:
+    """Latest value per key of an update-mode sink, reading a bounded amount of it.
+
+    The sink is ``<state_dir>/updates/batch_id=<n>``. Each call starts from
+    the newest snapshot ``<state_dir>/snapshots/upto=<m>`` (the latest values
+    of every key as of batch ``m``) and reads only the batches after it, which
+    partition pruning on ``batch_id`` keeps to the folders needed. With
+    ``compact`` it then writes the merged result as the next snapshot, so the
+    following call reads that snapshot instead of the whole history.
+    """
+    updates_dir, snapshots_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
+    snapshots = _committed(spark, snapshots_dir, "upto")
+    upto = snapshots[-1] if snapshots else -1
+    newer = [b for b in _committed(spark, updates_dir, "batch_id") if b > upto]
+    columns = [*keys, *values]
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{snapshots_dir}/upto={upto}").select(*columns)
+                     .withColumn("batch_id", F.lit(upto)))
+    if newer:
+        parts.append(spark.read.parquet(updates_dir).where(F.col("batch_id").between(upto + 1, newer[-1]))
+                     .select(*columns, F.col("batch_id").cast("int")))
+    if not parts:
+        return spark.createDataFrame([], schema).select(*columns)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = latest_per_key(merged, keys, values)
+    if compact and newer:
+        path = f"{snapshots_dir}/upto={newer[-1]}"
+        latest.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    return latest

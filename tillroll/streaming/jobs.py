@@ -27,8 +27,7 @@ from tillroll.sources.typed_csv import (
 )
 from tillroll.streaming.common import (
     batch_writer,
-    latest_per_key,
-    read_batches,
+    read_latest,
     run_until_caught_up,
     stream_table,
 )
@@ -53,7 +52,7 @@ def order_spend_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
     totals = (lines.join(receipts, "customer_order_id")
               .groupBy("customer_id").agg(F.sum(line_spend()).cast(MONEY_SUM).alias("total_expenses")))
     run_until_caught_up(totals, f"{state}/checkpoint", "update", batch_writer(f"{state}/updates"))
-    return latest_per_key(read_batches(spark, f"{state}/updates"), ["customer_id"], ["total_expenses"])
+    return read_latest(spark, state, ["customer_id"], ["total_expenses"], totals.schema)
 
 
 def market_hourly_receipts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -76,8 +75,7 @@ def market_hourly_receipts_stream(spark: SparkSession, tables_dir: str, state_di
     run_until_caught_up(hourly, f"{state}/checkpoint", "update", batch_writer(f"{state}/updates"))
     late_rows = flagged.where("is_late").drop("is_late")
     run_until_caught_up(late_rows, f"{state}/late-checkpoint", "append", batch_writer(f"{state}/late"))
-    return latest_per_key(read_batches(spark, f"{state}/updates"), ["market_id", "window_start"],
-                          ["receipts", "late"])
+    return read_latest(spark, state, ["market_id", "window_start"], ["receipts", "late"], hourly.schema)
 
 
 def product_change_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -97,8 +95,7 @@ def product_change_stream(spark: SparkSession, tables_dir: str, state_dir: str |
               .select("product_id", "latest.changed_at", "latest.change_id", "latest.op",
                       "latest.product_title_id", "latest.price"))
     run_until_caught_up(latest, f"{state}/checkpoint", "update", batch_writer(f"{state}/updates"))
-    effective = latest_per_key(read_batches(spark, f"{state}/updates"), ["product_id"],
-                               ["op", "product_title_id", "price"])
+    effective = read_latest(spark, state, ["product_id"], ["op", "product_title_id", "price"], latest.schema)
     product = read_table(spark, tables_dir, "product")
     return write_new(apply_latest(product, effective), new_folder(spark, "catalogue-version"))
 

@@ -153,3 +153,24 @@ def test_load_tables_names_the_table_that_does_not_match(spark, small_dir, tmp_p
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(SchemaMismatch, match="table product"):
         load_tables(spark, str(tmp_path))
+
+
+def test_ingest_in_two_runs_equals_one_run(spark, small_dir, tmp_path):
+    from tillroll.schema import TABLES
+    lines = read_table(spark, small_dir, "export_line")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first_half = set(names[: len(names) // 2])
+    part, whole = tmp_path / "part", tmp_path / "whole"
+    for name in TABLES:
+        df = read_table(spark, small_dir, name)
+        df.write.parquet(str(whole / f"{name}.parquet"))
+        if name == "export_line":
+            df = df.where(F.col("file_name").isin(*first_half))
+        df.write.parquet(str(part / f"{name}.parquet"))
+    state = str(tmp_path / "state")
+    exports.ingest_order_exports(spark, str(part), state)
+    two_runs = exports.ingest_order_exports(spark, str(whole), state)
+    one_run = exports.ingest_order_exports(spark, str(whole), str(tmp_path / "fresh"))
+    assert_same_rows(rows(two_runs), rows(one_run))
+    outcomes = spark.read.parquet(f"{state}/registry/*").groupBy("file_name").count()
+    assert outcomes.where("count > 1").count() == 0 and outcomes.count() == len(names)

@@ -17,6 +17,8 @@ from tillroll.session import new_folder
 from tillroll.sources.tables import read_table, table_path, write_new
 from tillroll.sources.typed_csv import (
     REJECT_COLUMNS,
+    file_fingerprints,
+    header_verdicts,
     incomplete,
     parse_exports,
     read_typed_text,
@@ -26,6 +28,10 @@ from tillroll.sources.typed_csv import (
 
 DETAIL_COLUMNS = [f.name for f in TABLES["order_details"].fields]
 
+REGISTRY_SCHEMA = ("file_name string, n bigint, h1 decimal(38,0), h2 decimal(38,0), outcome string, "
+                   "version string, committed_at timestamp")
+"""One row per export file seen by ``ingest_order_exports``."""
+
 
 def _with_double_price(records: DataFrame) -> DataFrame:
     return records.withColumn("price_with_discount", F.col("price_with_discount").cast("double"))
@@ -42,7 +48,7 @@ def parsed_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple
             .withColumn("kind", F.lit("record"))
             .unionByName(rejects.withColumn("kind", F.lit("quarantine")), allowMissingColumns=True))
     both.write.mode("errorifexists").partitionBy("kind").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(both.schema).parquet(out_dir)
     return (stored.where(F.col("kind") == "record").select(*records.columns),
             stored.where(F.col("kind") == "quarantine").select(*REJECT_COLUMNS))
 
@@ -83,30 +89,37 @@ def reconcile_exports_with_lines(spark: SparkSession, tables_dir: str) -> DataFr
 def ingest_order_exports(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Append the well-formed, complete records of new export files to the receipt lines.
 
-    ``state_dir`` holds the run's history: ``registry/`` lists every ingested
-    file with the version folder that took it in, and ``versions/`` the
-    versions of the receipt-lines table. A run starts from the latest version
-    named in the registry (the table itself at first), skips files already in
-    the registry and re-deliveries, writes the new version and quarantine,
-    and only then commits its files to the registry. A run stopped before its
-    commit leaves an unreferenced version and is simply run again; no file is
-    ever appended twice.
+    ``state_dir`` holds the history of runs: ``registry/`` lists every file
+    seen with its fingerprint, its outcome (``ingested``, ``redelivered`` or
+    ``rejected``) and the version folder of the run that saw it;
+    ``versions/`` holds the versions of the receipt-lines table. A run starts
+    from the latest version named in the registry (the table itself at
+    first), parses only the lines of files not yet in the registry, skips
+    re-deliveries, writes the new version and the quarantine, and only then
+    commits its files to the registry. A run stopped before its commit leaves
+    an unreferenced version and is simply run again; no file is ever
+    appended twice.
+
+    On the first run a re-delivery is a file with the same lines as a file
+    with a smaller name. On later runs a new file whose lines equal those of
+    a file already in the registry is also a re-delivery, whatever the names,
+    because that content has already been taken in.
     """
     state_dir = state_dir or new_folder(spark, "ingest")
-    registry_path = f"{state_dir}/registry"
+    run_id = new_folder(spark, "run").rsplit("/", 1)[1]
+    registry = _read_registry(spark, f"{state_dir}/registry")
     base = read_table(spark, tables_dir, "order_details")
-    registry = _read_registry(spark, registry_path)
     if registry is not None:
-        latest = registry.agg(F.max_by("version", "committed_at")).first()[0]
-        base = spark.read.parquet(latest)
+        latest_version = registry.agg(F.max_by("version", "committed_at")).first()[0]
+        base = spark.read.schema(TABLES["order_details"]).parquet(latest_version)
     lines = read_table(spark, tables_dir, "export_line")
-    run_id = new_folder(spark, "run").rsplit("/", 1)[1]
-    parsed_dir = f"{state_dir}/parsed/{run_id}"
-    records, quarantine = parsed_exports(spark, lines, parsed_dir)
-    redelivered = write_new(redelivered_files(lines), f"{state_dir}/redelivered/{run_id}")
+    new_lines = lines if registry is None else lines.join(registry.select("file_name"), "file_name", "left_anti")
+    new_lines = write_new(new_lines, f"{state_dir}/new-lines/{run_id}")
+    fingerprints = write_new(file_fingerprints(new_lines), f"{state_dir}/fingerprints/{run_id}")
+    redelivered = write_new(_redeliveries(lines, new_lines, fingerprints, registry),
+                            f"{state_dir}/redelivered/{run_id}")
+    records, quarantine = parsed_exports(spark, new_lines, f"{state_dir}/parsed/{run_id}")
     fresh = records.join(redelivered, "file_name", "left_anti")
-    if registry is not None:
-        fresh = fresh.join(registry.select("file_name"), "file_name", "left_anti")
     accepted = fresh.where(~incomplete(fresh)).select(*DETAIL_COLUMNS)
     version = f"{state_dir}/versions/{run_id}"
     stored = write_new(base.unionByName(accepted), version)
@@ -114,16 +127,42 @@ def ingest_order_exports(spark: SparkSession, tables_dir: str, state_dir: str |
         fresh.where(incomplete(fresh)).select("file_name", "line_no", F.lit(None).cast("string").alias("line"),
                                               F.lit("incomplete record").alias("reason")))
     set_aside.write.mode("errorifexists").parquet(f"{state_dir}/quarantine/{run_id}")
-    files = lines.select("file_name").distinct().join(redelivered, "file_name", "left_anti")
-    if registry is not None:
-        files = files.join(registry.select("file_name"), "file_name", "left_anti")
-    (files.select("file_name", F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
-     .write.mode("errorifexists").parquet(f"{registry_path}/{run_id}"))
+    outcome = (F.when(F.col("redelivered"), "redelivered").when(F.col("accepted"), "ingested")
+               .otherwise("rejected"))
+    (fingerprints.join(header_verdicts(new_lines), "file_name", "left")
+     .join(redelivered.select("file_name", F.lit(True).alias("redelivered")), "file_name", "left")
+     .select("file_name", "n", "h1", "h2", outcome.alias("outcome"), F.lit(version).alias("version"),
+             F.current_timestamp().alias("committed_at"))
+     .write.mode("errorifexists").parquet(f"{state_dir}/registry/{run_id}"))
     return stored
 
 
+def _redeliveries(lines: DataFrame, new_lines: DataFrame, fingerprints: DataFrame,
+                  registry: DataFrame | None) -> DataFrame:
+    """New files whose lines equal those of a smaller-named new file or of a registered file.
+
+    Candidates share a fingerprint with their original and are verified line
+    by line against it, so only candidates' lines are compared.
+    """
+    key = ["n", "h1", "h2"]
+    originals = fingerprints.groupBy(*key).agg(F.min("file_name").alias("original"))
+    candidates = (fingerprints.join(originals, key).where(F.col("file_name") != F.col("original"))
+                  .select("file_name", "original", "n"))
+    if registry is not None:
+        known = registry.groupBy(*key).agg(F.min("file_name").alias("original"))
+        candidates = candidates.unionByName(fingerprints.join(known, key).select("file_name", "original", "n"))
+    wanted = candidates.select(F.col("original").alias("file_name")).distinct()
+    original_lines = (lines.join(wanted, "file_name", "left_semi")
+                      .select(F.col("file_name").alias("original"), "line_no", F.col("line").alias("original_line")))
+    compared = (new_lines.join(candidates, "file_name")
+                .join(original_lines, ["original", "line_no"], "left")
+                .groupBy("file_name", "original", "n")
+                .agg(F.count(F.when(F.col("line") == F.col("original_line"), 1)).alias("equal")))
+    return compared.where(F.col("equal") == F.col("n")).select("file_name").distinct()
+
+
 def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
         return None
-    return spark.read.parquet(f"{path}/*")
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{path}/*")

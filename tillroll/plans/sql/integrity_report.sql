@@ -1,14 +1,27 @@
 -- Violations of every declared primary and foreign key.
-WITH pk AS (
-    SELECT 'market.id' AS constraint_name, id AS k, COUNT(*) AS n FROM market GROUP BY id
-    UNION ALL SELECT 'product_title.id', id, COUNT(*) FROM product_title GROUP BY id
-    UNION ALL SELECT 'product.id', id, COUNT(*) FROM product GROUP BY id
-    UNION ALL SELECT 'person.id', id, COUNT(*) FROM person GROUP BY id
-    UNION ALL SELECT 'customer_account.person_id', person_id, COUNT(*) FROM customer_account GROUP BY person_id
-    UNION ALL SELECT 'customer_order.id', id, COUNT(*) FROM customer_order GROUP BY id
-)
-SELECT constraint_name, 'primary' AS kind, CAST(COALESCE(SUM(CASE WHEN n > 1 OR k IS NULL THEN n END), 0) AS BIGINT) AS violations
-FROM pk GROUP BY constraint_name
+SELECT 'market.id' AS constraint_name, 'primary' AS kind,
+       (SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM (SELECT id, COUNT(*) AS n FROM market GROUP BY id) g
+        WHERE n > 1 OR id IS NULL) AS violations
+UNION ALL
+SELECT 'product_title.id' AS constraint_name, 'primary' AS kind,
+       (SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM (SELECT id, COUNT(*) AS n FROM product_title GROUP BY id) g
+        WHERE n > 1 OR id IS NULL) AS violations
+UNION ALL
+SELECT 'product.id' AS constraint_name, 'primary' AS kind,
+       (SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM (SELECT id, COUNT(*) AS n FROM product GROUP BY id) g
+        WHERE n > 1 OR id IS NULL) AS violations
+UNION ALL
+SELECT 'person.id' AS constraint_name, 'primary' AS kind,
+       (SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM (SELECT id, COUNT(*) AS n FROM person GROUP BY id) g
+        WHERE n > 1 OR id IS NULL) AS violations
+UNION ALL
+SELECT 'customer_account.person_id' AS constraint_name, 'primary' AS kind,
+       (SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM (SELECT person_id, COUNT(*) AS n FROM customer_account GROUP BY person_id) g
+        WHERE n > 1 OR person_id IS NULL) AS violations
+UNION ALL
+SELECT 'customer_order.id' AS constraint_name, 'primary' AS kind,
+       (SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM (SELECT id, COUNT(*) AS n FROM customer_order GROUP BY id) g
+        WHERE n > 1 OR id IS NULL) AS violations
 UNION ALL
 SELECT 'product.product_title_id -> product_title.id', 'foreign', COUNT(*) FROM product c
 WHERE c.product_title_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_title p WHERE p.id = c.product_title_id)

@@ -80,4 +80,4 @@ def stage(df, label: str = "stage"):
     """
     path = new_folder(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

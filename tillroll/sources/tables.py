@@ -87,10 +87,11 @@ def write_new(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a folder that must not exist and read it back.
 
     Reading the written version back cuts the lineage: later stages and task
-    retries start from the stored files, not from the inputs.
+    retries start from the stored files, not from the inputs. The schema is
+    given when reading, so an empty result reads back too.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def copy_tables(spark: SparkSession, tables_dir: str, target_dir: str,

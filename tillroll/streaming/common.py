@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll.schema import TABLES
 
@@ -56,9 +56,10 @@ def run_until_caught_up(df: DataFrame, checkpoint_dir: str, output_mode: str,
     return query
 
 
-def read_batches(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Everything the sink holds, with its ``batch_id``."""
-    return spark.read.parquet(sink_dir)
+def read_batches(spark: SparkSession, sink_dir: str, schema: StructType) -> DataFrame:
+    """Everything an append-mode sink holds (rows of ``schema``), with its ``batch_id``."""
+    with_batch = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+    return spark.read.schema(with_batch).parquet(sink_dir)
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -99,19 +100,21 @@ def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str], values
     upto = snapshots[-1] if snapshots else -1
     newer = [b for b in _committed(spark, updates_dir, "batch_id") if b > upto]
     columns = [*keys, *values]
+    snapshot_schema = StructType([schema[c] for c in columns])
     parts = []
     if snapshots:
-        parts.append(spark.read.parquet(f"{snapshots_dir}/upto={upto}").select(*columns)
+        parts.append(spark.read.schema(snapshot_schema).parquet(f"{snapshots_dir}/upto={upto}")
                      .withColumn("batch_id", F.lit(upto)))
     if newer:
-        parts.append(spark.read.parquet(updates_dir).where(F.col("batch_id").between(upto + 1, newer[-1]))
-                     .select(*columns, F.col("batch_id").cast("int")))
+        with_batch = StructType([*snapshot_schema.fields, StructField("batch_id", IntegerType())])
+        parts.append(spark.read.schema(with_batch).parquet(updates_dir)
+                     .where(F.col("batch_id").between(upto + 1, newer[-1])))
     if not parts:
-        return spark.createDataFrame([], schema).select(*columns)
+        return spark.createDataFrame([], snapshot_schema)
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = latest_per_key(merged, keys, values)
     if compact and newer:
         path = f"{snapshots_dir}/upto={newer[-1]}"
         latest.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(latest.schema).parquet(path)
     return latest

@@ -27,6 +27,7 @@ from tillroll.sources.typed_csv import (
 )
 from tillroll.streaming.common import (
     batch_writer,
+    read_batches,
     read_latest,
     run_until_caught_up,
     stream_table,
@@ -125,8 +126,8 @@ def export_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str |
     state = _state(spark, state_dir, "export-stream")
     lines = stream_table(spark, tables_dir, "export_line", max_files_per_trigger, source_glob)
     run_until_caught_up(lines, f"{state}/checkpoint", "append", _store_export_batch(f"{state}/store"))
-    all_lines = spark.read.parquet(f"{state}/store/lines").drop("batch_id")
-    parsed = spark.read.parquet(f"{state}/store/records").drop("batch_id")
+    all_lines = read_batches(spark, f"{state}/store/lines", lines.schema).drop("batch_id")
+    parsed = read_batches(spark, f"{state}/store/records", classify_records(lines).schema).drop("batch_id")
     verdicts = header_verdicts(all_lines)
     judged = (parsed.join(verdicts, "file_name", "left")
               .join(redelivered_files(all_lines), "file_name", "left_anti"))

@@ -20,13 +20,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_spend
 from tillroll.operators.baselines import (
     above_population_mean,
     at_least_multiple_of_group_min,
     at_least_multiple_of_min,
     between_half_open,
 )
+from tillroll.operators.sales import customer_spend, receipt_items, receipt_spend
 from tillroll.schema import MONEY_SUM
 from tillroll.session import stage
 
@@ -56,26 +56,6 @@ def products_above_title_min_multiple(product: DataFrame, factor: Factor = 2) ->
             .select("id", "product_title_id", F.col("price").cast("double").alias("price")))
 
 
-def receipt_spend(order_details: DataFrame) -> DataFrame:
-    """Exact spend per receipt id, summed over every line (repeats count)."""
-    return (order_details.groupBy("customer_order_id")
-            .agg(F.sum(line_spend()).cast(MONEY_SUM).alias("spend")))
-
-
-def customer_spend(customer_order: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Per identified customer: ``receipts`` with lines and exact ``spend``.
-
-    Lines are summed per receipt before the join, so the join moves one row
-    per receipt instead of one per line, and the receipt aggregate is already
-    partitioned on the join key.
-    """
-    receipts = customer_order.where(F.col("customer_id").isNotNull()).select(
-        F.col("id").alias("customer_order_id"), "customer_id")
-    return (receipt_spend(order_details).join(receipts, "customer_order_id")
-            .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("spend").cast(MONEY_SUM).alias("spend")))
-
-
 def customers_above_avg_spend(person: DataFrame, customer_account: DataFrame, customer_order: DataFrame,
                               order_details: DataFrame, born_from: object = "2000-01-01",
                               born_to: object = "2010-12-31", keep_person_id: bool = False,
@@ -102,20 +82,6 @@ def customers_above_avg_spend(person: DataFrame, customer_account: DataFrame, cu
                     *([F.col("id").alias("person_id")] if keep_person_id else [])))
 
 
-def receipt_items(customer_order: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Per receipt present in ``customer_order`` with at least one line.
-
-    Columns ``order_id``, ``operation_time`` and ``items_count``, the number
-    of its lines with a product (a line without a product still makes the
-    receipt count, with zero items). Lines of missing receipts are dropped.
-    """
-    items = (order_details.groupBy("customer_order_id")
-             .agg(F.count("product_id").alias("items_count"))
-             .withColumnRenamed("customer_order_id", "order_id"))
-    receipts = customer_order.select(F.col("id").alias("order_id"), "operation_time")
-    return items.join(receipts, "order_id")
-
-
 def orders_above_avg_lines(customer_order: DataFrame, order_details: DataFrame,
                            start: object = dt.datetime(2021, 1, 1),
                            end_exclusive: object = dt.datetime(2022, 1, 1), staged: bool = True) -> DataFrame:

@@ -78,3 +78,14 @@ def test_title_min_multiple(t):
     result = reports.products_above_title_min_multiple(t["product"])
     # title 3 has 9.99 and 25.00 (the null price is ignored); every other title has a single price level
     assert sorted(rows(result)) == [(7, 3, 25.0)]
+
+
+def test_period_bounds_ignore_the_session_time_zone(spark, t):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            result = reports.orders_above_avg_lines(t["customer_order"], t["order_details"], staged=False)
+            assert rows(result) == [(1, 3), (2, 3)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

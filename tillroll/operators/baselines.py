@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.literals import wall_clock
 from tillroll.functions.money import above_mean, as_decimal_literal, population_mean
 
 
@@ -65,4 +66,4 @@ def between_half_open(column: str, start: object, end_exclusive: object, dtype:
     Comparing the bare column with literals keeps the predicate pushable to
     the Parquet scan.
     """
-    return (F.col(column) >= F.lit(start).cast(dtype)) & (F.col(column) < F.lit(end_exclusive).cast(dtype))
+    return (F.col(column) >= wall_clock(start, dtype)) & (F.col(column) < wall_clock(end_exclusive, dtype))

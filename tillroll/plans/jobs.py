@@ -16,6 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.literals import wall_clock
 from tillroll.functions.money import above_mean, population_mean
 from tillroll.functions.patterns import ilike_no_escape
 from tillroll.operators import audits, changes, merge, reconcile, sales, subqueries
@@ -169,7 +170,7 @@ def people_born_between(spark: SparkSession, tables_dir: str, born_from: object
                         born_to: object = "2010-12-31") -> DataFrame:
     """People born in ``[born_from, born_to]``, both bounds inclusive; unknown birth dates never qualify."""
     person, = _t(spark, tables_dir, "person")
-    return person.where(F.col("birth_date").between(F.lit(born_from).cast("date"), F.lit(born_to).cast("date")))
+    return person.where(F.col("birth_date").between(wall_clock(born_from, "date"), wall_clock(born_to, "date")))
 
 
 def receipt_lines_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,7 +357,7 @@ def purge_receipts_before(spark: SparkSession, tables_dir: str, cutoff: object =
                           out_dir: str | None = None) -> DataFrame:
     """Retention: delete receipts sold before ``cutoff`` and their lines; return the remaining lines."""
     order, details = _t(spark, tables_dir, "customer_order", "order_details")
-    old = F.col("operation_time") < F.lit(cutoff).cast("timestamp_ntz")
+    old = F.col("operation_time") < wall_clock(cutoff, "timestamp_ntz")
     target = _out(spark, out_dir, "retention")
     write_new(changes.delete_where(order, old), table_path(target, "customer_order"))
     gone = order.where(old).select(F.col("id").alias("customer_order_id"))

@@ -20,6 +20,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.literals import wall_clock
 from tillroll.operators.baselines import (
     above_population_mean,
     at_least_multiple_of_group_min,
@@ -74,7 +75,7 @@ def customers_above_avg_spend(person: DataFrame, customer_account: DataFrame, cu
         F.col("person_id").alias("customer_id"))
     spend = customer_spend(customer_order, order_details).join(holders, "customer_id", "left_semi")
     spend = stage(spend, "card-holder-spend") if staged else spend
-    born = person.where(F.col("birth_date").between(F.lit(born_from).cast("date"), F.lit(born_to).cast("date")))
+    born = person.where(F.col("birth_date").between(wall_clock(born_from, "date"), wall_clock(born_to, "date")))
     return (above_population_mean(spend, "spend")
             .join(born, F.col("customer_id") == F.col("id"))
             .orderBy("spend", "surname", "id")

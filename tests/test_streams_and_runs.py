@@ -137,6 +137,15 @@ def test_sql_batch_reports_errors_per_statement(spark, small_dir):
     assert out["bad"].row_count is None and out["bad"].error
 
 
+def test_sql_batch_from_a_folder_of_files(spark, small_dir, tmp_path):
+    (tmp_path / "sql").mkdir()
+    (tmp_path / "sql" / "b_count.sql").write_text("\ufeffSELECT COUNT(*) FROM order_details;\n", encoding="utf-8")
+    (tmp_path / "sql" / "a_markets.sql").write_text("SELECT * FROM market", encoding="utf-8")
+    out = runs.run_sql(spark, small_dir, sql_dir=str(tmp_path / "sql")).collect()
+    markets = read_table(spark, small_dir, "market").count()
+    assert [(r.statement, r.row_count, r.error) for r in out] == [("a_markets", markets, None), ("b_count", 1, None)]
+
+
 def test_copy_refuses_an_existing_target(spark, small_dir, tmp_path):
     (tmp_path / "exists").mkdir()
     with pytest.raises(FileExistsError):

@@ -123,7 +123,14 @@ def report_statements() -> dict[str, str]:
     return {name: sql_batch.read_statement(SQL_DIR / f"{name}.sql") for name in REPORTS}
 
 
-def run_sql(spark: SparkSession, tables_dir: str, statements: dict[str, str] | None = None) -> DataFrame:
-    """Register the table set and run a batch of named statements (by default the reports as SQL)."""
+def run_sql(spark: SparkSession, tables_dir: str, statements: dict[str, str] | None = None,
+            sql_dir: str | None = None) -> DataFrame:
+    """Register the table set and run a batch of named statements.
+
+    The batch is ``statements``, else every ``*.sql`` file of ``sql_dir``
+    (a leading byte-order mark and a trailing semicolon are allowed), else
+    the three reports written as SQL.
+    """
     register(read_tables(spark, tables_dir, TABLES))
-    return sql_batch.run_sql(spark, statements or report_statements())
+    batch = statements or (sql_batch.statements_from_folder(sql_dir) if sql_dir else report_statements())
+    return sql_batch.run_sql(spark, batch)

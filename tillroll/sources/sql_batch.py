@@ -22,6 +22,11 @@ def read_statement(path: str | Path) -> str:
     return text[:-1].rstrip() if text.endswith(";") else text
 
 
+def statements_from_folder(folder: str | Path) -> dict[str, str]:
+    """Every ``*.sql`` file of a folder, keyed by file name without extension, in name order."""
+    return {p.stem: read_statement(p) for p in sorted(Path(folder).glob("*.sql"))}
+
+
 def run_sql(spark: SparkSession, statements: Mapping[str, str]) -> DataFrame:
     """Run every statement; one row per statement with ``row_count`` or ``error``."""
     outcomes = []

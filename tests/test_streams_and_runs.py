@@ -183,3 +183,13 @@ def test_ingest_in_two_runs_equals_one_run(spark, small_dir, tmp_path):
     assert_same_rows(rows(two_runs), rows(one_run))
     outcomes = spark.read.parquet(f"{state}/registry/*").groupBy("file_name").count()
     assert outcomes.where("count > 1").count() == 0 and outcomes.count() == len(names)
+
+
+def test_load_tables_names_a_missing_table(spark, small_dir, tmp_path):
+    from tillroll.schema import TABLES
+    from tillroll.sources.tables import SchemaMismatch, load_tables
+    for name in TABLES:
+        if name != "person":
+            read_table(spark, small_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(SchemaMismatch, match="table person"):
+        load_tables(spark, str(tmp_path))

@@ -21,6 +21,7 @@ from tillroll.sources.typed_csv import (
     RECORD_COLUMNS,
     REJECT_COLUMNS,
     classify_records,
+    file_fingerprints,
     header_verdicts,
     incomplete,
     redelivered_files,
@@ -102,12 +103,20 @@ def product_change_stream(spark: SparkSession, tables_dir: str, state_dir: str |
 
 
 def _store_export_batch(sink_dir: str):
-    """Write a micro-batch's raw lines and its parsed record lines, each to its own batch folder."""
+    """Write a micro-batch's raw lines, parsed records, header lines and per-file fingerprint parts.
+
+    Fingerprints are sums, so the parts of a file that arrived over several
+    micro-batches add up to the file's fingerprint without reading its lines
+    again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             batch.write.mode("overwrite").parquet(f"{sink_dir}/lines/batch_id={batch_id}")
             classify_records(batch).write.mode("overwrite").parquet(f"{sink_dir}/records/batch_id={batch_id}")
+            batch.where(F.col("line_no") <= 2).write.mode("overwrite").parquet(
+                f"{sink_dir}/headers/batch_id={batch_id}")
+            file_fingerprints(batch).write.mode("overwrite").parquet(f"{sink_dir}/fingerprints/batch_id={batch_id}")
         finally:
             batch.unpersist()
     return write
@@ -118,19 +127,28 @@ def export_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str |
     """Ingest receipt-line exports arriving as a stream; return the accepted records so far.
 
     Each micro-batch parses its record lines on its own and stores them with
-    the raw lines. The file-level decisions (header lines, re-delivery of an
-    earlier file's content) need whole files, so they are made over the
-    stored lines when the result is assembled; malformed and incomplete lines
-    are written to a new folder under ``<state_dir>/quarantine`` at each assembly.
+    the raw lines, the header lines and per-file fingerprint parts. The
+    file-level decisions (header lines, re-delivery of an earlier file's
+    content) need whole files, so they are made when the result is
+    assembled, from the headers and the summed fingerprints; only the lines
+    of candidate copies are compared again, to verify them. Malformed and
+    incomplete lines are written to a new folder under
+    ``<state_dir>/quarantine`` at each assembly.
     """
     state = _state(spark, state_dir, "export-stream")
     lines = stream_table(spark, tables_dir, "export_line", max_files_per_trigger, source_glob)
     run_until_caught_up(lines, f"{state}/checkpoint", "append", _store_export_batch(f"{state}/store"))
-    all_lines = read_batches(spark, f"{state}/store/lines", lines.schema).drop("batch_id")
-    parsed = read_batches(spark, f"{state}/store/records", classify_records(lines).schema).drop("batch_id")
-    verdicts = header_verdicts(all_lines)
+    store = f"{state}/store"
+    all_lines = read_batches(spark, f"{store}/lines", lines.schema).drop("batch_id")
+    parsed = read_batches(spark, f"{store}/records", classify_records(lines).schema).drop("batch_id")
+    headers = read_batches(spark, f"{store}/headers", lines.schema).drop("batch_id")
+    parts = read_batches(spark, f"{store}/fingerprints", file_fingerprints(lines).schema)
+    fingerprints = parts.groupBy("file_name").agg(
+        F.sum("n").alias("n"), F.sum("h1").cast("decimal(38,0)").alias("h1"),
+        F.sum("h2").cast("decimal(38,0)").alias("h2"))
+    verdicts = header_verdicts(headers)
     judged = (parsed.join(verdicts, "file_name", "left")
-              .join(redelivered_files(all_lines), "file_name", "left_anti"))
+              .join(redelivered_files(all_lines, fingerprints), "file_name", "left_anti"))
     good = judged.where(F.col("accepted") & F.col("reason").isNull())
     quarantine = judged.where(F.col("accepted") & (F.col("reason").isNotNull() | incomplete(good))).select(
         "file_name", "line_no", "line", F.coalesce("reason", F.lit("incomplete record")).alias("reason"))

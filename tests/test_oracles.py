@@ -20,7 +20,7 @@ STREAM_SQL = Path(streams.__file__).with_name("sql")
 
 ORDERED = {"products_above_min_multiple", "customers_above_avg_spend", "orders_above_avg_lines",
            "markets_above_avg_revenue", "products_above_avg_units", "customers_above_avg_basket",
-           "markets_below_avg_card_share"}
+           "markets_below_avg_card_share", "late_receipt_share_by_market"}
 
 
 def job_for(name: str):

@@ -115,6 +115,12 @@ def markets_below_avg_card_share(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.markets_below_avg_card_share(*_t(spark, tables_dir, "customer_account", "customer_order"))
 
 
+def late_receipt_share_by_market(spark: SparkSession, tables_dir: str, max_delay_hours: int = 24) -> DataFrame:
+    """Markets whose share of receipts loaded late is above the chain-wide share."""
+    return reports.late_receipt_share_by_market(*_t(spark, tables_dir, "customer_order"),
+                                                max_delay_hours=max_delay_hours)
+
+
 # ------------------------------------------------------------------ tables
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,6 +183,26 @@ def markets_below_avg_card_share(customer_account: DataFrame, customer_order: Da
             .orderBy("card_share", "market_id"))
 
 
+def late_receipt_share_by_market(customer_order: DataFrame, max_delay_hours: int = 24) -> DataFrame:
+    """Markets whose share of receipts loaded more than ``max_delay_hours`` after the sale beats the chain's share.
+
+    Columns ``market_id``, ``receipts``, ``late`` and ``late_share``
+    (double), ordered by share then market; shares are compared exactly by
+    cross multiplication.
+    """
+    delay_us = F.expr("timestampdiff(MICROSECOND, operation_time, loaded_at)")
+    per_market = (customer_order.groupBy("market_id")
+                  .agg(F.count(F.lit(1)).alias("receipts"),
+                       F.count_if(delay_us > F.lit(max_delay_hours * 3_600_000_000)).alias("late")))
+    chain = per_market.agg(F.sum("receipts").alias("receipts"), F.sum("late").alias("late")).first()
+    if not chain["receipts"]:
+        return per_market.withColumn("late_share", F.lit(None).cast("double")).where(F.lit(False))
+    above = F.col("late") * F.lit(chain["receipts"]) > F.lit(chain["late"]) * F.col("receipts")
+    return (per_market.where(above)
+            .withColumn("late_share", F.col("late") / F.col("receipts"))
+            .orderBy("late_share", "market_id"))
+
+
 REPORTS = {
     "products_above_min_multiple": (("product", "product_title"), products_above_min_multiple),
     "customers_above_avg_spend": (("person", "customer_account", "customer_order", "order_details"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_dedup, mixing, packing, simhash
+from tillroll.llm import language, line_dedup, mixing, neighbours, packing, simhash, topk
 from tillroll.sources.tables import table_path
 
 
@@ -48,3 +48,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     samples = language.learn_samples(docs.where(_fold(3) != 1))
     found = language.identify(docs.select("doc_id", "text"), samples)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def exact_top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector by integer inner product."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return topk.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)

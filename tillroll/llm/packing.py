@@ -8,20 +8,16 @@ therefore remembers lengths alone, never tokens, and no row is shuffled.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# The split rule of the byte-level vocabulary. Repeats that cannot give characters back run faster.
-SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-PIECES = ("doc_id {id}, piece int, start long, length long, ids binary, sequence_id long, offset long")
+from tillroll.llm.tokens import encoder, read_ranks
+
+PIECES = "doc_id {id}, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
 class OpenSequences:
@@ -58,12 +54,6 @@ class OpenSequences:
         return sequence, self.size - free
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> tiktoken.Encoding:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-
-
 def cut(length: int, size: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all of full size, but for the first, which takes the remainder."""
     first = length % size or size
@@ -84,13 +74,12 @@ def pack(docs: DataFrame, ranks_path: str | None = None, size: int = 2048, open_
     ``ranks_path`` is a rank file of a byte-level vocabulary on the machine that
     starts the job; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
     """
-    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
     end = np.array([end_id], "<u4").tobytes()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks.value).encode_to_numpy
+        encode = encoder(ranks.value).encode_to_numpy
         sequences = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in rows:
             tokens = [encode(t.as_py() or "").astype("<u4").tobytes() + end for t in batch.column("text")]

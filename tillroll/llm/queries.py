@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_dedup, mixing, neighbours, packing, simhash, topk
+from tillroll.llm import language, line_dedup, mixing, neighbours, packing, simhash, topk, toxicity
 from tillroll.sources.tables import table_path
 
 
@@ -60,3 +60,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the twenty nearest vectors of every twentieth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from three quarters of the labelled ones; the rest are marked as held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.learn(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_dedup, mixing, neighbours, packing, simhash, topk, toxicity
+from tillroll.llm import language, line_dedup, mixing, neighbours, packing, personal_data, simhash, topk, toxicity
 from tillroll.sources.tables import table_path
 
 
@@ -68,3 +68,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.score(docs, toxicity.learn(docs.join(labels, "doc_id")))
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of what its form gives away, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    forms = list(personal_data.FORMS)
+    return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in forms),
+                        F.sha2(personal_data.span_list(forms).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.span_list([*forms, "id"]).alias("spans"))

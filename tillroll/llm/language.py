@@ -29,15 +29,19 @@ def letters(text: str | None) -> bytes:
 def learn_samples(labelled: DataFrame, excerpts: int = 400, excerpt_chars: int = 256) -> dict[str, bytes]:
     """Collect a dictionary of at most ``excerpts`` excerpts for each language of ``labelled.lang``.
 
-    An excerpt starts at a hashed position of a document, and the documents with
-    the lowest hashes are taken, so the sample is spread over the whole table and
-    the same on every run. Its size depends on the number of languages alone:
+    An excerpt starts at a hashed position of a document, and hashes choose the
+    documents too, so the sample is spread over the whole table and the same on
+    every run. Its size depends on the number of languages alone:
     100 KB each by default. Rows without text or language are passed over.
     """
     usable = labelled.where("lang IS NOT NULL AND length(trim(text)) > 0")
     order = F.xxhash64("doc_id", "text")
     start = 1 + F.pmod(order, F.greatest(F.lit(1), F.length("text") - excerpt_chars))
     cuts = usable.select("lang", order.alias("order"), F.substr("text", start.cast("int"), F.lit(excerpt_chars)).alias("excerpt"))
+    # A bound on the hash leaves a few times the excerpts needed, however many documents a language has.
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n_docs"))
+    near = F.abs(F.col("order") / 2.0 ** 63) <= 4.0 * excerpts / F.col("n_docs")
+    cuts = cuts.join(F.broadcast(counts), "lang").where(near)
     first = F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))
     rows = cuts.withColumn("n", first).where(F.col("n") <= excerpts).select("lang", "n", "excerpt").collect()
     samples: dict[str, list[bytes]] = {}

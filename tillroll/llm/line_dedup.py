@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_128_digest
 
+from tillroll.session import stage
+
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
     """A 128-bit hash of the line without outer white space and ASCII case; None for a line that is too short."""
@@ -37,10 +39,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> D
             yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.list_(pa.binary()))], ["doc_id", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines = (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-             .mapInArrow(keys, f"doc_id {kind}, keys array<binary>").select("doc_id", F.explode("keys").alias("key")))
+    found = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(keys, f"doc_id {kind}, keys array<binary>")
+    lines = stage(found.select("doc_id", F.explode("keys").alias("key")), "line-keys")
     common = (lines.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
               .where(F.col("n_docs") >= min_docs).select("key", "keeper"))
+    # Read back from storage, the common keys are not dealt out by key yet, so Spark may split a line found everywhere.
+    common = stage(common, "common-lines")
     # One document's keys only: at most as many as it has lines.
     return (lines.join(common, "key").where("doc_id < keeper")
             .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))

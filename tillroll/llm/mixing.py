@@ -45,11 +45,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max
     onward = by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
-    shared = weighed.withColumn("share", left / F.sum("weight").over(onward))
+    shared = weighed.withColumn("share", left / F.sum("weight").over(onward)).withColumn("place", F.row_number().over(by_limit))
     shared = shared.withColumn("full", F.col("share") >= F.col("fills_at"))
-    share = F.min(F.when(~F.col("full"), F.struct("fills_at", "share"))).over(everything)["share"]
+    first_below = F.min(F.when(~F.col("full"), F.struct("place", "share"))).over(everything)
     return shared.select("source", "source_size",
-                         F.when(F.col("full"), F.col("limit")).otherwise(share * F.col("weight")).alias("target"))
+                         F.when(F.col("full"), F.col("limit")).otherwise(first_below["share"] * F.col("weight")).alias("target"))
 
 
 def _boundaries(sized: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -103,10 +103,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
     wanted = targets.select(F.col("source").alias("_source"), part).where("wanted > 0")
     ends = _boundaries(sized, wanted).withColumnRenamed("source", "_end_source")
     plan = (targets.join(ends, targets.source.eqNullSafe(ends._end_source), "left")
-            .select(F.col("source").alias("_source"), "source_size", "target", whole.alias("_whole"), "last"))
-    more = F.when(F.col("_place") <= F.col("last"), 1).otherwise(0)
+            .select(F.col("source").alias("_source"), "source_size", "target", whole.alias("_whole"), F.col("last").alias("_last")))
+    more = F.when(F.col("_place") <= F.col("_last"), 1).otherwise(0)
     return (docs.join(plan, docs.source.eqNullSafe(plan._source))
-            .withColumn("copies", (F.col("_whole") + more).cast("int")).drop("_source", "_whole", "last", "_place"))
+            .withColumn("copies", (F.col("_whole") + more).cast("int")).drop("_source", "_whole", "_last", "_place"))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:

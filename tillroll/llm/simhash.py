@@ -92,7 +92,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     renamed = groups.join(names, "component").select(F.col("node").alias("fingerprint"), "component_id")
     named = (classes.join(renamed, "fingerprint", "left")
              .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Read back from storage, the names are not dealt out by fingerprint yet, so Spark may split a text copied everywhere.
+    return marks.join(stage(named, "group-names"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def as_hex(mark: Column) -> Column:

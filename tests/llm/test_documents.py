@@ -173,8 +173,8 @@ def test_pairs_of_harmless_terms_raise_the_score(spark):
         a, b = rng.integers(0, 2, 2)
         texts.append(" ".join([*rng.choice(WORDS, 6), *["alpha"] * a, *["omega"] * b]))
         labels.append(int(a and b))
-    rows = spark.createDataFrame(list(zip(texts, labels)), "text string, label int")
-    model = toxicity.learn(rows.unionByName(spark.createDataFrame([("x", None), (None, 0)], rows.schema)))
+    labelled = spark.createDataFrame([*enumerate([*labels, None, 0]), (None, 1)], "doc_id long, label int")
+    model = toxicity.learn(docs(spark, [*texts, "x", None]), labelled)
     scores = [r.score for r in toxicity.score(docs(spark, ["alpha one", "two omega", "alpha two omega", None]), model)
               .orderBy("doc_id").collect()]
     assert scores[2] > 0.5 > max(scores[0], scores[1], scores[3])
@@ -211,7 +211,7 @@ OPERATORS = {
     "packing": packing.pack,
     "personal data": personal_data.find_personal_data,
     "languages": lambda d: language.identify(d, language.learn_samples(d)),
-    "toxicity": lambda d: toxicity.score(d, toxicity.learn(d.select("text", F.lit(None).cast("int").alias("label")))),
+    "toxicity": lambda d: toxicity.score(d, toxicity.learn(d, d.select("doc_id", F.lit(None).cast("int").alias("label")))),
 }
 
 

@@ -66,7 +66,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learned from three quarters of the labelled ones; the rest are marked as held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2).select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score(docs, toxicity.learn(docs.join(labels, "doc_id")))
+    scored = toxicity.score(docs, toxicity.learn(docs, labels))
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

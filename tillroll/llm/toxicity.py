@@ -115,26 +115,29 @@ def _positions(text: str | None, chosen: np.ndarray, known: frozenset[int]) -> n
     return np.searchsorted(chosen, sorted(terms(text) & known))
 
 
-def learn(labelled: DataFrame, most_terms: int = 2000, least_docs: int = 3, sample_rows: int = 50_000) -> FactorizationMachine:
-    """Learn from rows of ``text`` and ``label`` (0 or 1); rows with a null label are passed over.
-
-    Terms are chosen by counts over all rows. The weights are fitted on at most
-    ``sample_rows`` rows with the lowest hashes, of which only the chosen terms
-    leave the executors.
+def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, most_terms: int = 2000,
+          least_docs: int = 3) -> FactorizationMachine:
+    """Learn from the ``text`` of documents and the ``label`` (0 or 1) given to their ``doc_id``.
+
+    At most ``sample_rows`` labels are used, those with the lowest hashes; other
+    values of ``label`` are passed over. As the sample is bounded it is sent to
+    every executor, and the texts stay where they are. Only the chosen terms of
+    the sampled texts reach the Spark driver.
     """
-    labelled = stage(labelled.where("label IN (0, 1)").select("text", F.col("label").cast("long").alias("label")), "labelled")
+    usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("long").alias("label"))
+    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
+    labelled = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label"), "labelled")
     chosen = _choose_terms(labelled, most_terms, least_docs)
     known = frozenset(chosen.tolist())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = [_positions(text, chosen, known) for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([pa.array(at, pa.list_(pa.int64())), batch.column("label"), batch.column("place")],
-                                  ["at", "label", "place"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(at, pa.list_(pa.int64())), batch.column("label")],
+                                  ["doc_id", "at", "label"])
 
-    placed = labelled.withColumn("place", F.xxhash64("text"))
-    rows = (placed.mapInArrow(found, "at array<long>, label long, place long").orderBy("place", "label").limit(sample_rows)
-            .select("at", "label").toArrow())
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = labelled.mapInArrow(found, f"doc_id {kind}, at array<long>, label long").orderBy("doc_id", "label", "at").toArrow()
     return fit(chosen, [np.array(r, int) for r in rows["at"].to_pylist()], rows["label"].to_numpy().astype(float))
 
 

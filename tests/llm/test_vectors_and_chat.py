@@ -50,7 +50,7 @@ def test_neighbours_find_nine_of_ten_in_large_tables(spark):
     vectors[100:2100] = vectors[100]  # a third of all rows are one vector
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + BAD + [(904, [0.0] * 24)], VECTORS)
     found = defaultdict(list)
-    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), k=10, leaf_rows=200).orderBy("rank").collect():
+    for r in neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), k=10).orderBy("rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
     hits, whole = 0, vectors.astype(float)
     for q, rows in found.items():

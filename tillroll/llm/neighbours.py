@@ -128,7 +128,7 @@ def _each_of(parts: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, search_share: float = 1.25,
-                       sample_rows: int = 20_000, leaf_rows: int = 512, part_rows: int = 8192) -> DataFrame:
+                       sample_rows: int = 20_000, leaves: int = 64, part_rows: int = 8192) -> DataFrame:
     """Find about the ``k`` rows of ``vectors`` with the largest inner product for every row of ``queries``.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
@@ -137,7 +137,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     own id. Rows with a null id, and vectors that are null, zero or hold null or
     non-finite components, take no part; shorter vectors count as ending in zeros.
 
-    The trees are fitted on at most ``sample_rows`` rows with the lowest hashes;
+    Each tree has about ``leaves`` leaves, fewer for small tables. The trees are fitted on at most ``sample_rows`` rows with the lowest hashes;
     all rows are in the index. A query opens leaves until they hold
     ``search_share`` times the rows of the table, counting a row once for each
     tree. Vectors without clusters need a large share for a high recall;
@@ -155,7 +155,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
     columns = width(sample["vector"])
     points, rng = matrix(sample["vector"], columns, np.float64), np.random.default_rng(0)
-    in_sample = max(16, leaf_rows * len(points) // max(1, total))
+    in_sample = max(16, len(points) // leaves)
     forest = [grow_tree(points, in_sample, rng) for _ in range(trees)] if len(points) else []
     shared = rows.sparkSession.sparkContext.broadcast(forest)
 

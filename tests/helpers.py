@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["market", "product_title", "product", "person", "customer_account", "customer_order", "order_details",
-          "product_change", "export_line"]
+          "product_change", "export_line", "category", "product_category"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

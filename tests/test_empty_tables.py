@@ -7,13 +7,13 @@ import pytest
 from tests.helpers import assert_same_rows, duckdb_rows
 from tests.test_oracles import CASES, ORDERED, job_for
 from tillroll.plans import runs
-from tillroll.schema import TABLES
+from tillroll.schema import CATEGORY_TABLES, TABLES
 
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     target = tmp_path_factory.mktemp("empty")
-    for name, schema in TABLES.items():
+    for name, schema in (TABLES | CATEGORY_TABLES).items():
         spark.createDataFrame([], schema).coalesce(1).write.parquet(str(target / f"{name}.parquet"))
     return str(target)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_tables
-from tillroll.operators import audits, changes, reconcile, subqueries
+from tillroll.operators import audits, changes, membership, reconcile
 from tillroll.schema import FOREIGN_KEYS, TABLES
 
 
@@ -25,30 +25,30 @@ def right(spark):
 
 
 def test_in_and_exists_keep_matches(left, right):
-    assert keys(subqueries.in_set(left, "k", right, "r")) == [1]
-    assert keys(subqueries.exists_match(left, "k", right, "r")) == [1]
+    assert keys(membership.in_set(left, "k", right, "r")) == [1]
+    assert keys(membership.exists_match(left, "k", right, "r")) == [1]
 
 
-def test_not_in_with_null_in_subquery_keeps_nothing(left, right):
-    assert keys(subqueries.not_in_set(left, "k", right, "r")) == []
+def test_not_in_with_null_in_nested_keeps_nothing(left, right):
+    assert keys(membership.not_in_set(left, "k", right, "r")) == []
 
 
-def test_not_in_with_empty_subquery_keeps_everything(left, right):
-    assert keys(subqueries.not_in_set(left, "k", right.limit(0), "r")) == [None, 1, 2]
+def test_not_in_with_empty_nested_keeps_everything(left, right):
+    assert keys(membership.not_in_set(left, "k", right.limit(0), "r")) == [None, 1, 2]
 
 
 def test_not_in_without_nulls_drops_null_keys(spark, left):
     right = spark.createDataFrame([(1,)], "r bigint")
-    assert keys(subqueries.not_in_set(left, "k", right, "r")) == [2]
+    assert keys(membership.not_in_set(left, "k", right, "r")) == [2]
 
 
 def test_not_exists_keeps_null_keys(left, right):
-    assert keys(subqueries.not_exists_match(left, "k", right, "r")) == [None, 2]
+    assert keys(membership.not_exists_match(left, "k", right, "r")) == [None, 2]
 
 
 def test_exists_keeps_each_row_once(spark, left):
     right = spark.createDataFrame([(1,), (1,), (1,)], "r bigint")
-    assert keys(subqueries.exists_match(left, "k", right, "r")) == [1]
+    assert keys(membership.exists_match(left, "k", right, "r")) == [1]
 
 
 def test_value_counts_reports_zero_for_null(spark):
@@ -90,6 +90,20 @@ def test_cascade_through_a_self_reference(spark):
     assert keys(kept, "id") == [4, 5]
 
 
+def test_cascade_has_no_depth_limit(spark):
+    chain = spark.createDataFrame([(i, i - 1 if i else None) for i in range(67)] + [(100, None)], "id bigint, parent bigint")
+    assert keys(changes.cascade_self_reference(chain, "id", "parent", F.col("id") == 0), "id") == [100]
+
+
+def test_products_of_large_counts_do_not_overflow(spark):
+    from tillroll.functions.money import above_mean, exact_product
+    large = spark.createDataFrame([(6_000_000_000,), (4_000_000_000,)], "n bigint")
+    total = 5_000_000_000 * 5_000_000_000 // 5
+    assert keys(large.where(above_mean(F.col("n"), 5_000_000_000, total)), "n") == [4_000_000_000, 6_000_000_000]
+    assert keys(large.where(exact_product(F.col("n"), F.lit(5_000_000_000)) > exact_product(F.lit(5_000_000_000), F.lit(5_000_000_000))),
+                "n") == [6_000_000_000]
+
+
 def test_column_changes_refuse_bad_names(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     with pytest.raises(ValueError):

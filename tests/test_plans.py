@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tillroll.operators import sales, subqueries
+from tillroll.operators import membership, sales
 from tillroll.plans import jobs, reports
 from tillroll.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def test_no_python_and_no_pairs(spark, small_dir, name):
 def test_not_in_avoids_the_nested_loop_join(spark, small_dir):
     order = read_table(spark, small_dir, "customer_order")
     account = read_table(spark, small_dir, "customer_account")
-    df = subqueries.not_in_set(order, "customer_id", account.where("card_number is null"), "person_id")
+    df = membership.not_in_set(order, "customer_id", account.where("card_number is null"), "person_id")
     assert "NestedLoop" not in plan_text(df)
 
 

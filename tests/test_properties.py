@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import above_mean, population_mean
-from tillroll.operators import audits, merge, reconcile, subqueries
+from tillroll.operators import audits, membership, merge, reconcile
 from tillroll.sources.typed_csv import NAMES_LINE, TYPES_LINE, classify_records, redelivered_files
 
 FEW = settings(max_examples=12, deadline=None)
@@ -34,10 +34,10 @@ def test_membership_filters_follow_sql_null_rules(spark, left, right):
     expect_not_in = Counter(k for k in left if not right or (
         k is not None and not has_null and k not in present))
     expect_not_exists = Counter(k for k in left if k is None or k not in present)
-    assert col_values(subqueries.in_set(l_df, "k", r_df, "r"), "k") == expect_in
-    assert col_values(subqueries.exists_match(l_df, "k", r_df, "r"), "k") == expect_in
-    assert col_values(subqueries.not_in_set(l_df, "k", r_df, "r"), "k") == expect_not_in
-    assert col_values(subqueries.not_exists_match(l_df, "k", r_df, "r"), "k") == expect_not_exists
+    assert col_values(membership.in_set(l_df, "k", r_df, "r"), "k") == expect_in
+    assert col_values(membership.exists_match(l_df, "k", r_df, "r"), "k") == expect_in
+    assert col_values(membership.not_in_set(l_df, "k", r_df, "r"), "k") == expect_not_in
+    assert col_values(membership.not_exists_match(l_df, "k", r_df, "r"), "k") == expect_not_exists
 
 
 rows2 = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.one_of(st.none(), st.sampled_from("ab"))),

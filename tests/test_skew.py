@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duckdb_rows
 from tests.test_oracles import CASES, ORDERED, job_for
-from tillroll.schema import TABLES
+from tillroll.schema import CATEGORY_TABLES, TABLES
 from tillroll.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ from tillroll.sources.tables import read_table
 def skewed_dir(spark, tmp_path_factory):
     source = str(data_root() / "sf0.001")
     target = tmp_path_factory.mktemp("skewed")
-    tables = {name: read_table(spark, source, name) for name in TABLES}
+    tables = {name: read_table(spark, source, name, schema) for name, schema in (TABLES | CATEGORY_TABLES).items()}
     details = tables["order_details"]
     hot_receipt = tables["customer_order"].agg(F.min("id")).first()[0]
     copies = details.count()

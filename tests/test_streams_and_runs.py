@@ -122,7 +122,7 @@ def test_grading_passes_on_stored_reports_and_notices_a_change(spark, small_dir,
     runs.market_reports_run(spark, small_dir, expected)
     graded = {r.report: r for r in runs.grade_report_results(spark, small_dir, expected).collect()}
     assert all(r.passed for r in graded.values())
-    tables = runs._report_tables(spark, small_dir)
+    tables = runs.ReportTables(spark, small_dir)
     from tillroll.plans.reports import orders_above_avg_lines
     shifted = orders_above_avg_lines(tables["customer_order"], tables["order_details"]).withColumn(
         "items_count", F.col("items_count") + F.when(F.col("order_id") % 7 == 0, 1).otherwise(0))
@@ -137,6 +137,55 @@ def test_sql_batch_reports_errors_per_statement(spark, small_dir):
     assert out["bad"].row_count is None and out["bad"].error
 
 
+def test_sql_batch_runs_every_value_and_keeps_results(spark, small_dir, tmp_path):
+    from tillroll.sources.sql_batch import read_result
+    statements = {"divided": "SELECT id / 0 FROM product", "raised": "SELECT raise_error('boom') FROM product",
+                  "both/ids": "SELECT id, id, NULL AS nothing, price FROM product ORDER BY price DESC, id",
+                  "empty": "SELECT id FROM product WHERE id < 0"}
+    out = {r.statement: r for r in runs.run_sql(spark, small_dir, statements, results_dir=str(tmp_path / "r")).collect()}
+    assert "DIVIDE_BY_ZERO" in out["divided"].error and "boom" in out["raised"].error
+    assert (out["both/ids"].column_names, out["both/ids"].column_types) == ("id,id,nothing,price", "bigint,bigint,void,decimal(18,4)")
+    assert (out["empty"].row_count, out["empty"].column_names) == (0, "id")
+    stored, direct = read_result(spark, str(tmp_path / "r"), "both/ids"), spark.sql(statements["both/ids"])
+    assert stored.dtypes == direct.dtypes and rows(stored) == rows(direct)
+
+
+def test_reports_go_on_without_a_table_that_others_need(spark, small_dir, tmp_path):
+    from tillroll.schema import TABLES
+    for name in set(TABLES) - {"person"}:
+        read_table(spark, small_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = {r.report: r.error for r in runs.market_reports_run(spark, str(tmp_path)).collect()}
+    assert "person" in out.pop("customers_above_avg_spend") and set(out.values()) == {None}
+
+
+def test_ingest_ignores_runs_that_stopped_while_committing(spark, small_dir, tmp_path):
+    state = tmp_path / "state"
+    first = exports.ingest_order_exports(spark, small_dir, str(state)).count()
+    commit = next((state / "registry").iterdir())
+    (commit / "_SUCCESS").unlink()  # as if the run had stopped before its last file was written
+    assert exports.ingest_order_exports(spark, small_dir, str(state)).count() == first
+    assert exports.ingest_order_exports(spark, small_dir, str(state)).count() == first
+
+
+def test_ingest_starts_before_any_export_arrives(spark, small_dir, tmp_path):
+    from tillroll.schema import TABLES
+    for name in TABLES:
+        table = read_table(spark, small_dir, name)
+        (table.limit(0) if name == "export_line" else table).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
+    state = str(tmp_path / "state")
+    before = exports.ingest_order_exports(spark, str(tmp_path / "none"), state).count()
+    after = exports.ingest_order_exports(spark, small_dir, state).count()
+    assert before == read_table(spark, small_dir, "order_details").count() < after
+
+
+def test_a_half_written_snapshot_does_not_block_the_stream(spark, small_dir, tmp_path):
+    state = tmp_path / "state"
+    expected = rows(streams.order_spend_stream(spark, small_dir, str(state)))
+    for success in (state / "snapshots").rglob("_SUCCESS"):
+        success.unlink()  # as if the run had stopped while writing its snapshot
+    assert_same_rows(rows(streams.order_spend_stream(spark, small_dir, str(state))), expected)
+
+
 def test_sql_batch_from_a_folder_of_files(spark, small_dir, tmp_path):
     (tmp_path / "sql").mkdir()
     (tmp_path / "sql" / "b_count.sql").write_text("\ufeffSELECT COUNT(*) FROM order_details;\n", encoding="utf-8")

@@ -98,3 +98,10 @@ def test_line_numbers_follow_each_file(spark, tmp_path):
     got = {(r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in
            number_lines(spark, str(tmp_path / "lines")).collect()}
     assert got == {(n, i, f"{n}-{i}") for n, c in (("x.txt", 3), ("y.txt", 5)) for i in range(1, c + 1)}
+
+
+def test_numbers_ending_in_a_line_break_are_malformed(spark):
+    from tillroll.functions.typed_text import integer_field, price_field
+    fields = spark.createDataFrame([("4",), ("4\r",), ("2\n",)], "f string")
+    assert [tuple(r) for r in fields.select(integer_field(F.col("f"))[1], price_field(F.col("f"))[1]).collect()] == [
+        (True, True), (False, False), (False, False)]

@@ -39,6 +39,11 @@ def population_mean(population: DataFrame, measure: str) -> tuple[int, object]:
     return row["n"], row["total"]
 
 
+def exact_product(count: Column, factor: Column) -> Column:
+    """Product of two counts, as a decimal: that of two long integers would overflow from a few billion rows on."""
+    return count.cast("decimal(38,0)") * factor
+
+
 def above_mean(value: Column, n: int, total: object, strict: bool = True) -> Column:
     """Whether ``value`` beats the mean ``total / n``, compared exactly as ``value * n`` against ``total``.
 
@@ -46,7 +51,7 @@ def above_mean(value: Column, n: int, total: object, strict: bool = True) -> Col
     """
     if not n:
         return F.lit(False)
-    scaled = value * F.lit(n)
+    scaled = exact_product(value, F.lit(n)) if isinstance(total, int) else value * F.lit(n)
     return scaled > F.lit(total) if strict else scaled >= F.lit(total)
 
 

@@ -27,10 +27,10 @@ from pyspark.sql.types import (
 
 BYTE_ORDER_MARK = "﻿"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 """An optional minus and ASCII digits."""
 
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,4})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{0,4})?\z"
 """ASCII digits, optionally a dot and up to four decimals."""
 
 

@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators: baselines, subquery filters, changes, audits, merges."""
+"""DataFrame-to-DataFrame operators: baselines, nested query filters, changes, audits, merges."""

@@ -3,7 +3,7 @@
 The statistic is computed by its own aggregation over the whole population
 (partial aggregates per task, one row at the end) and reaches the filter as a
 single value, so the population never has to sit in one partition, as a
-global window would make it. A minimum is a scalar subquery inside the plan;
+global window would make it. A minimum is a scalar nested query inside the plan;
 a mean needs two numbers (count and exact sum), which are fetched as one row
 so that the population is aggregated once rather than once per number.
 """

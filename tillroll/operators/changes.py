@@ -148,17 +148,17 @@ def cascade_deletes(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Fore
     return remaining
 
 
-def cascade_self_reference(table: DataFrame, key: str, parent_column: str, predicate: Column,
-                           max_depth: int = 64) -> DataFrame:
+def cascade_self_reference(table: DataFrame, key: str, parent_column: str, predicate: Column) -> DataFrame:
     """Cascade a delete through a table whose ``parent_column`` references its own ``key``.
 
-    Repeats the semi join one level at a time until a level deletes nothing,
-    and raises when ``max_depth`` levels were not enough.
+    Repeats the semi join one level at a time until a level deletes nothing.
+    Every level deletes keys that no level before it did, so the loop ends
+    however deep the table is, also when rows refer to each other in a circle.
     """
     ensure_checkpoint_dir(table.sparkSession)
     frontier = table.where(F.coalesce(predicate, F.lit(False))).select(key).distinct().checkpoint(eager=True)
     gone = frontier
-    for _ in range(max_depth):
+    while True:
         children = (table.join(frontier.select(F.col(key).alias(parent_column)), parent_column, "left_semi")
                     .select(*table.columns)
                     .join(gone, key, "left_anti").select(key).distinct().checkpoint(eager=True))
@@ -166,4 +166,3 @@ def cascade_self_reference(table: DataFrame, key: str, parent_column: str, predi
             return table.join(gone, key, "left_anti").select(*table.columns)
         gone = gone.unionByName(children).checkpoint(eager=True)
         frontier = children
-    raise RecursionError(f"cascade deeper than {max_depth} levels")

@@ -1,12 +1,12 @@
 """Filters by membership in another table, with SQL's null rules.
 
 ``IN`` and ``EXISTS`` become semi joins, ``NOT EXISTS`` an anti join. ``NOT
-IN`` is different: one null in the subquery makes every test unknown, an empty
-subquery makes every test true, and a null key is never ``NOT IN`` a non-empty
+IN`` is different: one null in the nested query makes every test unknown, an empty
+nested query makes every test true, and a null key is never ``NOT IN`` a non-empty
 set. Spark plans ``NOT IN`` as a null-aware anti join that must broadcast the
-subquery, and falls back to a nested loop when it cannot, so here it is an
+nested query, and falls back to a nested loop when it cannot, so here it is an
 ordinary (shuffled or broadcast, as the optimizer decides) anti join, chosen
-after one small aggregation has checked the subquery for emptiness and nulls.
+after one small aggregation has checked the nested query for emptiness and nulls.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def not_exists_match(left: DataFrame, key: str, right: DataFrame, right_key: str
 def not_in_set(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` is ``NOT IN`` ``right[right_key]`` in the SQL sense.
 
-    One small aggregation first tells whether the subquery is empty or holds
+    One small aggregation first tells whether the nested query is empty or holds
     a null; the plan is then the matching case: every row, no row, or an anti
     join on the non-null keys.
     """
@@ -51,5 +51,5 @@ def not_in_set(left: DataFrame, key: str, right: DataFrame, right_key: str) -> D
 
 
 def delete_in_set(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
-    """``DELETE ... WHERE key IN (subquery)``: rows whose test is unknown (null key) stay."""
+    """``DELETE ... WHERE key IN (nested query)``: rows whose test is unknown (null key) stay."""
     return left.join(_keys(right, right_key, key), key, "left_anti").select(*left.columns)

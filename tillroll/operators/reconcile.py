@@ -21,7 +21,7 @@ def compare_shape(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Names are compared in order and case-sensitively; types position by
     position, including decimal precision and scale (nullability is ignored).
-    The two counts are evaluated in one job, the right one as a scalar subquery.
+    The two counts are evaluated in one job, the right one as a scalar nested query.
     """
     same_names = [f.name for f in left.schema.fields] == [f.name for f in right.schema.fields]
     same_types = [f.dataType for f in left.schema.fields] == [f.dataType for f in right.schema.fields]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reconcile import compare_rows, compare_shape as shape_of
 from tillroll.schema import TABLES
-from tillroll.session import new_folder
+from tillroll.session import committed, new_folder
 from tillroll.sources.tables import read_table, write_new
 from tillroll.sources.typed_csv import (
     REJECT_COLUMNS,
@@ -111,6 +111,7 @@ def ingest_order_exports(spark: SparkSession, tables_dir: str, state_dir: str |
     base = read_table(spark, tables_dir, "order_details")
     if registry is not None:
         latest_version = registry.agg(F.max_by("version", "committed_at")).first()[0]
+    if registry is not None and latest_version:  # runs that found no files name no version
         base = spark.read.schema(TABLES["order_details"]).parquet(latest_version)
     lines = read_table(spark, tables_dir, "export_line")
     new_lines = lines if registry is None else lines.join(registry.select("file_name"), "file_name", "left_anti")
@@ -162,7 +163,6 @@ def _redeliveries(lines: DataFrame, new_lines: DataFrame, fingerprints: DataFram
 
 
 def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
-        return None
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{path}/*")
+    """The files of every run that was committed; a run that stopped while writing its files does not count."""
+    runs = committed(spark, path)
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(*[f"{path}/{run}" for run in runs]) if runs else None

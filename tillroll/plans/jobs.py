@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.literals import wall_clock
 from tillroll.functions.money import above_mean, population_mean
 from tillroll.functions.patterns import ilike_no_escape
-from tillroll.operators import audits, changes, merge, reconcile, sales, subqueries
+from tillroll.operators import audits, changes, membership, merge, reconcile, sales
 from tillroll.plans import reports
-from tillroll.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLES
+from tillroll.schema import CATEGORY_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, TABLES
 from tillroll.session import new_folder
 from tillroll.sources import tables as src
 from tillroll.sources.tables import read_table, table_path, write_new
@@ -208,26 +208,26 @@ def left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def in_set_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts whose customer's account has no card."""
     order, account = _t(spark, tables_dir, "customer_order", "customer_account")
-    return subqueries.in_set(order, "customer_id", _cardless(account), "person_id").select("id", "customer_id")
+    return membership.in_set(order, "customer_id", _cardless(account), "person_id").select("id", "customer_id")
 
 
 def not_in_set_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts whose customer is NOT IN the cardless set, with SQL's null-aware semantics."""
     order, account = _t(spark, tables_dir, "customer_order", "customer_account")
-    return subqueries.not_in_set(order, "customer_id", _cardless(account), "person_id").select("id", "customer_id")
+    return membership.not_in_set(order, "customer_id", _cardless(account), "person_id").select("id", "customer_id")
 
 
 def exists_filter(spark: SparkSession, tables_dir: str, product_id: int = 1) -> DataFrame:
     """Receipts with at least one line of ``product_id``, each receipt once."""
     order, details = _t(spark, tables_dir, "customer_order", "order_details")
     lines = details.where(F.col("product_id") == product_id)
-    return subqueries.exists_match(order, "id", lines, "customer_order_id").select("id", "market_id")
+    return membership.exists_match(order, "id", lines, "customer_order_id").select("id", "market_id")
 
 
 def not_exists_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts with no matching cardless account; anonymous receipts are kept."""
     order, account = _t(spark, tables_dir, "customer_order", "customer_account")
-    return subqueries.not_exists_match(order, "customer_id", _cardless(account), "person_id").select(
+    return membership.not_exists_match(order, "customer_id", _cardless(account), "person_id").select(
         "id", "customer_id")
 
 
@@ -311,7 +311,7 @@ def delete_where(spark: SparkSession, tables_dir: str, below_customer: int = 100
 def delete_where_in_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete receipts of customers whose account has no card."""
     order, account = _t(spark, tables_dir, "customer_order", "customer_account")
-    return write_new(subqueries.delete_in_set(order, "customer_id", _cardless(account), "person_id"),
+    return write_new(membership.delete_in_set(order, "customer_id", _cardless(account), "person_id"),
                      _out(spark, out_dir, "customer_order"))
 
 
@@ -472,3 +472,9 @@ def compare_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipt lines against their distinct rows: the exactly repeated lines and their surplus."""
     details, = _t(spark, tables_dir, "order_details")
     return reconcile.compare_rows(details, details.distinct())
+
+
+def products_above_category_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products priced above the mean price of their category."""
+    kinds = [read_table(spark, tables_dir, name, CATEGORY_TABLES[name]) for name in ("product_category", "category")]
+    return reports.products_above_category_avg_price(read_table(spark, tables_dir, "product"), *kinds)

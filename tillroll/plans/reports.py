@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.literals import wall_clock
+from tillroll.functions.money import exact_product
 from tillroll.operators.baselines import (
     above_population_mean,
     at_least_multiple_of_group_min,
@@ -122,7 +123,7 @@ def markets_above_avg_revenue(customer_order: DataFrame, order_details: DataFram
     period = customer_order.where(between_half_open("operation_time", start, end_exclusive, "timestamp_ntz"))
     revenue = (period.select("id", "market_id").join(spend, "id")
                .groupBy("market_id").agg(F.sum("spend").cast(MONEY_SUM).alias("revenue")))
-    return above_population_mean(revenue, "revenue").orderBy("revenue", "market_id")
+    return above_population_mean(stage(revenue, "market-revenue"), "revenue").orderBy("revenue", "market_id")
 
 
 def products_above_avg_units(order_details: DataFrame, product: DataFrame) -> DataFrame:
@@ -177,7 +178,8 @@ def markets_below_avg_card_share(customer_account: DataFrame, customer_order: Da
     chain = per_market.agg(F.sum("receipts").alias("receipts"), F.sum("card_receipts").alias("card")).first()
     if not chain["receipts"]:
         return per_market.withColumn("card_share", F.lit(None).cast("double")).where(F.lit(False))
-    below = F.col("card_receipts") * F.lit(chain["receipts"]) < F.lit(chain["card"]) * F.col("receipts")
+    below = (exact_product(F.col("card_receipts"), F.lit(chain["receipts"]))
+             < exact_product(F.col("receipts"), F.lit(chain["card"])))
     return (per_market.where(below)
             .withColumn("card_share", F.col("card_receipts") / F.col("receipts"))
             .orderBy("card_share", "market_id"))
@@ -197,12 +199,29 @@ def late_receipt_share_by_market(customer_order: DataFrame, max_delay_hours: int
     chain = per_market.agg(F.sum("receipts").alias("receipts"), F.sum("late").alias("late")).first()
     if not chain["receipts"]:
         return per_market.withColumn("late_share", F.lit(None).cast("double")).where(F.lit(False))
-    above = F.col("late") * F.lit(chain["receipts"]) > F.lit(chain["late"]) * F.col("receipts")
+    above = (exact_product(F.col("late"), F.lit(chain["receipts"]))
+             > exact_product(F.col("receipts"), F.lit(chain["late"])))
     return (per_market.where(above)
             .withColumn("late_share", F.col("late") / F.col("receipts"))
             .orderBy("late_share", "market_id"))
 
 
+def products_above_category_avg_price(product: DataFrame, product_category: DataFrame, category: DataFrame) -> DataFrame:
+    """Products priced above the mean price of their category, compared exactly.
+
+    Products without a known category, and null prices, count in no mean.
+    Columns ``id``, ``category_id``, ``category``, ``price`` and
+    ``category_avg_price`` (doubles).
+    """
+    known = product_category.join(category.select(F.col("id").alias("category_id"), F.col("name").alias("category")), "category_id")
+    priced = (product.where(F.col("price").isNotNull()).select("id", "price")
+              .join(known, F.col("id") == F.col("product_id")).drop("product_id"))
+    means = priced.groupBy("category_id").agg(F.count("price").alias("n"), F.sum("price").alias("total"))
+    above = priced.join(means, "category_id").where(F.col("price") * F.col("n") > F.col("total"))
+    return above.select("id", "category_id", "category", F.col("price").cast("double").alias("price"),
+                        (F.col("total").cast("double") / F.col("n")).alias("category_avg_price"))
+
+
 REPORTS = {
     "products_above_min_multiple": (("product", "product_title"), products_above_min_multiple),
     "customers_above_avg_spend": (("person", "customer_account", "customer_order", "order_details"),

@@ -22,7 +22,7 @@ from tillroll.plans.reports import REPORTS
 from tillroll.schema import TABLES
 from tillroll.session import new_folder
 from tillroll.sources import sql_batch
-from tillroll.sources.tables import read_tables, register
+from tillroll.sources.tables import read_table, read_tables, register
 from tillroll.sources.typed_csv import read_typed_text, write_typed_text
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -32,9 +32,22 @@ GRADE_SCHEMA = ("report string, expected_rows bigint, actual_rows bigint, same_n
                 "same_types boolean, mismatched_rows bigint, passed boolean, error string")
 
 
-def _report_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    names = sorted({t for inputs, _ in REPORTS.values() for t in inputs})
-    return read_tables(spark, tables_dir, names)
+class ReportTables:
+    """The reports' tables, each opened once; a table that cannot be opened fails the reports that use it."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.opened: dict[str, DataFrame | Exception] = {}
+        for name in sorted({t for inputs, _ in REPORTS.values() for t in inputs}):
+            try:
+                self.opened[name] = read_table(spark, tables_dir, name)
+            except Exception as exc:  # raised again for each report that needs the table
+                self.opened[name] = exc
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table = self.opened[name]
+        if isinstance(table, Exception):
+            raise table
+        return table
 
 
 def _stored_row_count(spark: SparkSession, path: str) -> int:
@@ -46,7 +59,7 @@ def _stored_row_count(spark: SparkSession, path: str) -> int:
 def market_reports_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run and store the three reports over one load of the tables; one row per report."""
     out_dir = out_dir or new_folder(spark, "reports")
-    tables = _report_tables(spark, tables_dir)
+    tables = ReportTables(spark, tables_dir)
     outcomes = []
     for name, (inputs, report) in REPORTS.items():
         try:
@@ -104,7 +117,7 @@ def grade_report_results(spark: SparkSession, tables_dir: str, expected_dir: str
     if expected_dir is None:
         expected_dir = new_folder(spark, "expected-reports")
         market_reports_run(spark, tables_dir, expected_dir)
-    tables = _report_tables(spark, tables_dir)
+    tables = ReportTables(spark, tables_dir)
     outcomes = []
     for name, (inputs, report) in REPORTS.items():
         try:
@@ -124,13 +137,14 @@ def report_statements() -> dict[str, str]:
 
 
 def run_sql(spark: SparkSession, tables_dir: str, statements: dict[str, str] | None = None,
-            sql_dir: str | None = None) -> DataFrame:
+            sql_dir: str | None = None, results_dir: str | None = None) -> DataFrame:
     """Register the table set and run a batch of named statements.
 
     The batch is ``statements``, else every ``*.sql`` file of ``sql_dir``
     (a leading byte-order mark and a trailing semicolon are allowed), else
-    the three reports written as SQL.
+    the three reports written as SQL. Each result is kept under
+    ``results_dir`` and read back with ``sql_batch.read_result``.
     """
     register(read_tables(spark, tables_dir, TABLES))
     batch = statements or (sql_batch.statements_from_folder(sql_dir) if sql_dir else report_statements())
-    return sql_batch.run_sql(spark, batch)
+    return sql_batch.run_sql(spark, batch, results_dir or new_folder(spark, "sql-results"))

@@ -31,6 +31,12 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+CATEGORY_TABLES: dict[str, StructType] = {
+    "category": _schema(("id", LongType()), ("name", StringType())),
+    "product_category": _schema(("product_id", LongType()), ("category_id", LongType())),
+}
+"""Kinds of goods: read by the jobs that need them, not part of the operational table set."""
+
 TABLES: dict[str, StructType] = {
     "market": _schema(
         ("id", LongType()), ("name", StringType()), ("city", StringType()), ("opened_on", DateType())

@@ -65,6 +65,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{base}-{uuid.uuid4().hex[:12]}"
 
 
+def committed(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` whose write has completed; none if the folder is missing."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)
+                  if s.isDirectory() and fs.exists(hadoop.Path(s.getPath(), "_SUCCESS")))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

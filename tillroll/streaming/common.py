@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll.schema import TABLES
+from tillroll.session import committed, new_folder
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None,
@@ -68,20 +69,9 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str], values: Sequence[str
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the sub-folders ``<prefix>=<n>`` of ``folder`` whose write has completed."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    numbers = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            numbers.append(int(name.split("=", 1)[1]))
-    return sorted(numbers)
+def _numbered(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Completed sub-folders ``<label>=<n>`` or ``<label>=<n>.<attempt>`` of ``folder`` by their number."""
+    return {int(name.split("=", 1)[1].split(".")[0]): name for name in committed(spark, folder) if "=" in name}
 
 
 def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str], values: Sequence[str],
@@ -96,14 +86,14 @@ def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str], values
     following call reads that snapshot instead of the whole history.
     """
     updates_dir, snapshots_dir = f"{state_dir}/updates", f"{state_dir}/snapshots"
-    snapshots = _committed(spark, snapshots_dir, "upto")
-    upto = snapshots[-1] if snapshots else -1
-    newer = [b for b in _committed(spark, updates_dir, "batch_id") if b > upto]
+    snapshots = _numbered(spark, snapshots_dir)
+    upto = max(snapshots, default=-1)
+    newer = sorted(b for b in _numbered(spark, updates_dir) if b > upto)
     columns = [*keys, *values]
     snapshot_schema = StructType([schema[c] for c in columns])
     parts = []
     if snapshots:
-        parts.append(spark.read.schema(snapshot_schema).parquet(f"{snapshots_dir}/upto={upto}")
+        parts.append(spark.read.schema(snapshot_schema).parquet(f"{snapshots_dir}/{snapshots[upto]}")
                      .withColumn("batch_id", F.lit(upto)))
     if newer:
         with_batch = StructType([*snapshot_schema.fields, StructField("batch_id", IntegerType())])
@@ -114,7 +104,8 @@ def read_latest(spark: SparkSession, state_dir: str, keys: Sequence[str], values
     merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = latest_per_key(merged, keys, values)
     if compact and newer:
-        path = f"{snapshots_dir}/upto={newer[-1]}"
+        # A new name each time: a snapshot that a stopped run left half written stays out of the way.
+        path = new_folder(spark, f"{snapshots_dir}/upto={newer[-1]}.attempt")
         latest.write.mode("errorifexists").parquet(path)
         return spark.read.schema(latest.schema).parquet(path)
     return latest

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.llm.tokens import encoder, read_ranks
 
+BATCH_DOCS = 1000
 PIECES = "doc_id {id}, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -81,7 +82,8 @@ def pack(docs: DataFrame, ranks_path: str | None = None, size: int = 2048, open_
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks.value).encode_to_numpy
         sequences = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 40)
-        for batch in rows:
+        # Some hundred documents at a time bound the memory that their tokens take.
+        for batch in (whole.slice(at, BATCH_DOCS) for whole in rows for at in range(0, len(whole), BATCH_DOCS)):
             tokens = [encode(t.as_py() or "").astype("<u4").tobytes() + end for t in batch.column("text")]
             pieces = [(len_, doc, i, start) for doc, ids in enumerate(tokens)
                       for i, (start, len_) in enumerate(cut(len(ids) // 4, size))]

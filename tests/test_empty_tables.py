@@ -29,5 +29,5 @@ def test_stated_jobs_on_empty_tables(spark, empty_dir, sql_file):
 def test_report_run_and_grading_on_empty_tables(spark, empty_dir, tmp_path):
     run = {r.report: r for r in runs.market_reports_run(spark, empty_dir, str(tmp_path / "reports")).collect()}
     assert all(r.row_count == 0 and r.error is None for r in run.values())
-    graded = runs.grade_report_results(spark, empty_dir, str(tmp_path / "reports")).collect()
+    graded = runs.grade_report_results(spark, empty_dir).collect()
     assert all(r.passed for r in graded), graded

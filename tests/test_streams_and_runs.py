@@ -117,17 +117,43 @@ def test_reports_run_records_errors_and_continues(spark, small_dir, tmp_path, mo
     assert (tmp_path / "reports" / "orders_above_avg_lines").exists()
 
 
-def test_grading_passes_on_stored_reports_and_notices_a_change(spark, small_dir, tmp_path):
-    expected = str(tmp_path / "expected")
-    runs.market_reports_run(spark, small_dir, expected)
-    graded = {r.report: r for r in runs.grade_report_results(spark, small_dir, expected).collect()}
-    assert all(r.passed for r in graded.values())
-    tables = runs.ReportTables(spark, small_dir)
-    from tillroll.plans.reports import orders_above_avg_lines
-    shifted = orders_above_avg_lines(tables["customer_order"], tables["order_details"]).withColumn(
-        "items_count", F.col("items_count") + F.when(F.col("order_id") % 7 == 0, 1).otherwise(0))
-    result = runs.grade_report(spark, shifted, f"{expected}/orders_above_avg_lines")
-    assert result[4] > 0
+def test_grading_compares_reports_with_their_sql_and_keeps_differences(spark, small_dir, tmp_path, monkeypatch):
+    from tillroll.plans import reports
+    assert all(r.passed for r in runs.grade_report_results(spark, small_dir).collect())
+
+    def miscounted(order, details):
+        report = reports.orders_above_avg_lines(order, details)
+        return report.withColumn("items_count", F.col("items_count") + F.when(F.col("order_id") % 7 == 0, 1).otherwise(0))
+
+    def broken(*_):
+        raise RuntimeError("made-up failure for the test")
+
+    patched = dict(reports.REPORTS)
+    patched["orders_above_avg_lines"] = (patched["orders_above_avg_lines"][0], miscounted)
+    patched["customers_above_avg_spend"] = (patched["customers_above_avg_spend"][0], broken)
+    monkeypatch.setattr(runs, "REPORTS", patched)
+    graded = {r.report: r for r in runs.grade_report_results(spark, small_dir, out_dir=str(tmp_path / "out")).collect()}
+    assert {name for name, r in graded.items() if r.passed} == {"products_above_min_multiple"}
+    differing = spark.read.parquet(str(tmp_path / "out" / "orders_above_avg_lines"))
+    assert differing.count() == graded["orders_above_avg_lines"].different_rows > 0
+    assert differing.where("actual.c1 = expected.c1 + 1").count() == differing.count()
+
+
+def test_export_stream_sets_each_line_aside_once(spark, small_dir, tmp_path):
+    from tillroll.schema import TABLES
+    # made-up export with a wrong types line, beside the stored ones
+    wrong = [("exports/wrong.csv", 1, "customer_order_id,product_id,price_with_discount,product_amount"),
+             ("exports/wrong.csv", 2, "TEXT"), ("exports/wrong.csv", 3, "1,1,1.0,1")]
+    lines = read_table(spark, small_dir, "export_line")
+    (lines.unionByName(spark.createDataFrame(wrong, TABLES["export_line"]))
+     .write.parquet(str(tmp_path / "tables" / "export_line.parquet")))
+    glob, state = str(tmp_path / "tables" / "{export_line.parquet}"), tmp_path / "state"
+    streams.export_stream_ingest(spark, small_dir, str(state), source_glob=glob)
+    first = spark.read.parquet(str(state / "quarantine" / "*"))
+    stored = first.count()
+    assert first.where("file_name = 'exports/wrong.csv'").count() == 3 < stored
+    streams.export_stream_ingest(spark, small_dir, str(state), source_glob=glob)
+    assert spark.read.parquet(str(state / "quarantine" / "*")).count() == stored
 
 
 def test_sql_batch_reports_errors_per_statement(spark, small_dir):

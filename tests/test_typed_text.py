@@ -105,3 +105,16 @@ def test_numbers_ending_in_a_line_break_are_malformed(spark):
     fields = spark.createDataFrame([("4",), ("4\r",), ("2\n",)], "f string")
     assert [tuple(r) for r in fields.select(integer_field(F.col("f"))[1], price_field(F.col("f"))[1]).collect()] == [
         (True, True), (False, False), (False, False)]
+
+
+def test_line_breaks_and_lone_nulls_read_back_unchanged(spark, tmp_path):
+    # made-up titles with every character that the layout treats specially
+    titles = ["one\ntwo", "carriage\r\nreturn", "back\\slash", "\\n as typed", "\\\\\n", 'say "a,b"\n', " spaced ", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "id bigint, title string")
+    write_typed_text(df, str(tmp_path / "titles"))
+    records, rejects = read_typed_text(spark, str(tmp_path / "titles"))
+    assert rejects.count() == 0
+    assert [r.title for r in records.orderBy("id").collect()] == titles
+    write_typed_text(df.select("title"), str(tmp_path / "alone"))
+    alone, _ = read_typed_text(spark, str(tmp_path / "alone"))
+    assert sorted(str(r.title) for r in alone.collect()) == sorted(map(str, titles))

@@ -15,19 +15,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.schema import MONEY_SUM
-
 
 def line_spend(price: str = "price_with_discount", amount: str = "product_amount") -> Column:
     """Paid unit price times quantity, exact."""
     return F.col(price) * F.col(amount)
 
 
-def exact_sum(expr: Column) -> Column:
-    """Exact sum of money, typed ``decimal(38,4)``."""
-    return F.sum(expr).cast(MONEY_SUM)
-
-
 def population_mean(population: DataFrame, measure: str) -> tuple[int, object]:
     """``(n, total)``: how many non-null values ``measure`` has in ``population`` and their exact sum.
 

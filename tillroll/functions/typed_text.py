@@ -78,14 +78,28 @@ def price_field(field: Column, dtype: str = "decimal(18,4)") -> tuple[Column, Co
     return value, ok
 
 
+def escape_line_breaks(text: Column) -> Column:
+    """Line feeds, carriage returns and backslashes as ``\\n``, ``\\r`` and ``\\\\``, so that a record stays on one line."""
+    return F.replace(F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"),
+                     F.lit("\\r"))
+
+
+def restore_line_breaks(text: Column) -> Column:
+    """Undo ``escape_line_breaks``."""
+    between = F.transform(F.split(text, r"\\\\"), lambda part: F.replace(
+        F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(between, "\\")
+
+
 def render(column: str, dtype: DataType) -> Column:
     """Text of one value for writing; null becomes an empty field.
 
     Numbers are written in plain notation: decimals and integers as Spark
     prints them, doubles in their shortest form unless that uses an exponent,
-    in which case they go through a wide decimal. Strings holding a comma, a
-    quote or a line break are quoted with doubled inner quotes, and an empty
-    string is written as ``""`` so that it reads back as empty, not null.
+    in which case they go through a wide decimal. Line breaks in strings are
+    escaped. Strings holding a comma or a quote are quoted with doubled inner
+    quotes, and an empty string is written as ``""`` so that it reads back as
+    empty, not null.
     """
     col = F.col(column)
     if isinstance(dtype, (DoubleType, FloatType)):
@@ -94,7 +108,8 @@ def render(column: str, dtype: DataType) -> Column:
                                  r"\.$", "")
         return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
     if isinstance(dtype, StringType):
-        needs_quotes = col.rlike('[,"\r\n]') | (col == "")
-        quoted = F.concat(F.lit('"'), F.regexp_replace(col, '"', '""'), F.lit('"'))
-        return F.when(needs_quotes, quoted).otherwise(col)
+        text = escape_line_breaks(col)
+        needs_quotes = text.rlike('[,"]') | (text == "")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(needs_quotes, quoted).otherwise(text)
     return col.cast("string")

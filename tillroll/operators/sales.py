@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_spend
 from tillroll.schema import MONEY_SUM
+from tillroll.session import stage
 
 
 def receipt_spend(order_details: DataFrame) -> DataFrame:
@@ -113,12 +114,14 @@ def market_monthly_sales(customer_order: DataFrame, order_details: DataFrame) ->
 
 
 def top_products_per_market(customer_order: DataFrame, order_details: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` products with the highest exact revenue in each market, ties by smaller id."""
-    per_receipt = (order_details.where(F.col("product_id").isNotNull())
-                   .groupBy(F.col("customer_order_id").alias("order_id"), "product_id")
-                   .agg(F.sum(line_spend()).alias("spend")))
-    revenue = (per_receipt.join(_receipt_ids(customer_order, "market_id"), "order_id")
-               .groupBy("market_id", "product_id").agg(F.sum("spend").cast(MONEY_SUM).alias("revenue")))
+    """The ``k`` products with the highest exact revenue in each market, ties by smaller id.
+
+    A product seldom repeats on a receipt, so lines meet their receipt as they
+    are and are summed by market and product afterwards: they move once.
+    """
+    lines = order_details.where(F.col("product_id").isNotNull()).withColumnRenamed("customer_order_id", "order_id")
+    revenue = (lines.join(_receipt_ids(customer_order, "market_id"), "order_id")
+               .groupBy("market_id", "product_id").agg(F.sum(line_spend()).cast(MONEY_SUM).alias("revenue")))
     best = Window.partitionBy("market_id").orderBy(F.desc("revenue"), F.asc("product_id"))
     return (revenue.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("market_id", F.col("rank").cast("int").alias("rank"), "product_id", "revenue"))
@@ -168,3 +171,60 @@ def approx_receipt_total_quantiles(customer_order: DataFrame, order_details: Dat
     q = F.percentile_approx(F.col("total").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return totals.groupBy("market_id").agg(q.alias("q")).select(
         "market_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def category_sales_cube(customer_order: DataFrame, order_details: DataFrame, product_category: DataFrame,
+                        category: DataFrame) -> DataFrame:
+    """Receipts, units and revenue by market, category and year, with every subtotal and the grand total.
+
+    Lines are first summed to one row per market, category and year; the
+    subtotals are built from those few rows. A receipt counts once in each of
+    its categories, and once where categories are taken together, for which
+    one of its rows is marked.
+    """
+    known = product_category.join(category.select(F.col("id").alias("category_id")), "category_id", "left_semi")
+    receipts = _receipt_ids(customer_order, "market_id", F.year("operation_time").alias("year"))
+    per_receipt = (order_details.withColumnRenamed("customer_order_id", "order_id")
+                   .join(known, "product_id", "left").join(receipts, "order_id")
+                   .groupBy("order_id", "market_id", "year", "category_id")
+                   .agg(F.sum("product_amount").alias("units"), F.sum(line_spend()).alias("revenue")))
+    one_row = F.row_number().over(Window.partitionBy("order_id").orderBy("category_id")) == 1
+    cells = (per_receipt.withColumn("counts", one_row).groupBy("market_id", "category_id", "year")
+             .agg(F.count(F.lit(1)).alias("in_category"), F.count_if("counts").alias("overall"),
+                  F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    return (cells.cube("market_id", "category_id", "year")
+            .agg((F.grouping("market_id") == 1).alias("all_markets"),
+                 (F.grouping("category_id") == 1).alias("all_categories"),
+                 (F.grouping("year") == 1).alias("all_years"),
+                 F.sum("in_category").alias("in_category"), F.sum("overall").alias("overall"),
+                 F.sum("units").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+            .select("market_id", "category_id", "year", "all_markets", "all_categories", "all_years",
+                    F.when(F.col("all_categories"), F.col("overall")).otherwise(F.col("in_category")).alias("receipts"),
+                    "units", "revenue"))
+
+
+def products_bought_together(customer_order: DataFrame, order_details: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` others that share most receipts with it, with confidence and lift.
+
+    Each pair of a receipt's products is formed once, smaller id first, and
+    counted before the shuffle; the counts are then read from both sides.
+    """
+    lines = order_details.where(F.col("product_id").isNotNull()).select(
+        F.col("customer_order_id").alias("order_id"), "product_id")
+    baskets = stage(lines.join(_receipt_ids(customer_order), "order_id", "left_semi").distinct(), "baskets")
+    total = baskets.agg(F.count_distinct("order_id")).first()[0]
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = (baskets.join(other, "order_id").where(F.col("product_id") < F.col("companion_id"))
+             .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("baskets")))
+    both = pairs.select(F.explode(F.array(
+        F.struct("product_id", "companion_id", "baskets"),
+        F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "baskets")))
+        .alias("pair")).select("pair.*")
+    best = Window.partitionBy("product_id").orderBy(F.desc("baskets"), "companion_id")
+    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    companions = held.select(F.col("product_id").alias("companion_id"), F.col("held").alias("companion_held"))
+    confidence = F.col("baskets") / F.col("held")
+    return (top.join(held, "product_id").join(companions, "companion_id")
+            .select("product_id", "rank", "companion_id", "baskets", confidence.alias("confidence"),
+                    (confidence * F.lit(total) / F.col("companion_held")).alias("lift")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.reconcile import compare_rows, compare_shape as shape_of
 from tillroll.schema import TABLES
-from tillroll.session import committed, new_folder
+from tillroll.session import committed, new_folder, stage
 from tillroll.sources.tables import read_table, write_new
 from tillroll.sources.typed_csv import (
     REJECT_COLUMNS,
@@ -23,6 +23,8 @@ from tillroll.sources.typed_csv import (
     parse_exports,
     read_typed_text,
     redelivered_files,
+    same_fingerprint,
+    verified_copies,
     write_typed_text,
 )
 
@@ -80,7 +82,8 @@ def reconcile_exports_with_lines(spark: SparkSession, tables_dir: str) -> DataFr
     """Lines that the first deliveries of the exports and the stored receipt lines hold a different number of times."""
     details, lines = (read_table(spark, tables_dir, n) for n in ("order_details", "export_line"))
     records, _ = parse_exports(lines)
-    export_side = records.join(redelivered_files(lines), "file_name", "left_anti").select(*DETAIL_COLUMNS)
+    export_side = stage(records.join(redelivered_files(lines), "file_name", "left_anti").select(*DETAIL_COLUMNS),
+                        "first-deliveries")
     receipts = export_side.select("customer_order_id").where(F.col("customer_order_id").isNotNull()).distinct()
     table_side = details.join(receipts, "customer_order_id", "left_semi").select(*DETAIL_COLUMNS)
     return compare_rows(export_side, table_side, DETAIL_COLUMNS, "export_only", "table_only")
@@ -145,21 +148,12 @@ def _redeliveries(lines: DataFrame, new_lines: DataFrame, fingerprints: DataFram
     Candidates share a fingerprint with their original and are verified line
     by line against it, so only candidates' lines are compared.
     """
-    key = ["n", "h1", "h2"]
-    originals = fingerprints.groupBy(*key).agg(F.min("file_name").alias("original"))
-    candidates = (fingerprints.join(originals, key).where(F.col("file_name") != F.col("original"))
-                  .select("file_name", "original", "n"))
+    candidates = same_fingerprint(fingerprints)
     if registry is not None:
+        key = ["n", "h1", "h2"]
         known = registry.groupBy(*key).agg(F.min("file_name").alias("original"))
         candidates = candidates.unionByName(fingerprints.join(known, key).select("file_name", "original", "n"))
-    wanted = candidates.select(F.col("original").alias("file_name")).distinct()
-    original_lines = (lines.join(wanted, "file_name", "left_semi")
-                      .select(F.col("file_name").alias("original"), "line_no", F.col("line").alias("original_line")))
-    compared = (new_lines.join(candidates, "file_name")
-                .join(original_lines, ["original", "line_no"], "left")
-                .groupBy("file_name", "original", "n")
-                .agg(F.count(F.when(F.col("line") == F.col("original_line"), 1)).alias("equal")))
-    return compared.where(F.col("equal") == F.col("n")).select("file_name").distinct()
+    return verified_copies(new_lines, candidates, lines).select("file_name").distinct()
 
 
 def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:

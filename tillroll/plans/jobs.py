@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.literals import wall_clock
 from tillroll.functions.money import above_mean, population_mean
 from tillroll.functions.patterns import ilike_no_escape
-from tillroll.operators import audits, changes, membership, merge, reconcile, sales
+from tillroll.operators import audits, catalogue, changes, customers, membership, merge, reconcile, sales
 from tillroll.plans import reports
-from tillroll.schema import CATEGORY_TABLES, FOREIGN_KEYS, PRIMARY_KEYS, TABLES
+from tillroll.schema import CATEGORY_TABLES, FOREIGN_KEYS, MONEY_SUM, PRIMARY_KEYS, TABLES
 from tillroll.session import new_folder
 from tillroll.sources import tables as src
 from tillroll.sources.tables import read_table, table_path, write_new
@@ -183,16 +183,17 @@ def receipt_lines_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every receipt line with its market, customer and product title, joined along the foreign keys.
 
     Inner joins: lines of missing receipts, of unknown products and of
-    untitled products drop out. The catalogue tables are small next to the
-    lines and the optimizer broadcasts them when their measured size allows;
-    the receipts are joined on their key.
+    untitled products drop out. Products get their titles first, so the lines
+    move at most twice: to their receipt and, unless the catalogue is small
+    enough to be broadcast, to their product.
     """
     details, order, product, title = _t(spark, tables_dir, "order_details", "customer_order", "product",
                                         "product_title")
     receipts = order.select(F.col("id").alias("customer_order_id"), "market_id", "customer_id")
     products = product.select(F.col("id").alias("product_id"), "product_title_id")
     titles = title.select(F.col("id").alias("product_title_id"), "title")
-    return (details.join(receipts, "customer_order_id").join(products, "product_id").join(titles, "product_title_id")
+    titled = products.join(titles, "product_title_id")
+    return (details.join(receipts, "customer_order_id").join(titled, "product_id")
             .select("customer_order_id", "market_id", "customer_id", "product_id", "title", "price_with_discount",
                     "product_amount"))
 
@@ -478,3 +479,65 @@ def products_above_category_avg_price(spark: SparkSession, tables_dir: str) -> D
     """Products priced above the mean price of their category."""
     kinds = [read_table(spark, tables_dir, name, CATEGORY_TABLES[name]) for name in ("product_category", "category")]
     return reports.products_above_category_avg_price(read_table(spark, tables_dir, "product"), *kinds)
+
+
+def category_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts, units and revenue by market, category and year, with every subtotal and the grand total."""
+    kinds = [read_table(spark, tables_dir, name, CATEGORY_TABLES[name]) for name in ("product_category", "category")]
+    return sales.category_sales_cube(*_t(spark, tables_dir, "customer_order", "order_details"), *kinds)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products most often on the same receipt."""
+    return sales.products_bought_together(*_t(spark, tables_dir, "customer_order", "order_details"), k=k)
+
+
+# ------------------------------------------------------------------ customers and catalogue over time
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, the share that bought in each later month."""
+    return customers.cohort_retention(*_t(spark, tables_dir, "customer_order"))
+
+
+def repeat_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's median time between receipts, beside the median over all customers' gaps."""
+    return customers.purchase_gaps(*_t(spark, tables_dir, "customer_order"))
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the accounts of people registered twice; return each remaining account with its receipts.
+
+    The new accounts and receipts are stored as tables of ``out_dir``, and
+    ``merged_account`` lists every account that went away with its survivor.
+    """
+    person, account, order = _t(spark, tables_dir, "person", "customer_account", "customer_order")
+    target = _out(spark, out_dir, "merged-customers")
+    assigned = write_new(customers.account_survivors(account, person), f"{target}/assigned")
+    moved = write_new(assigned.where(F.col("person_id") != F.col("survivor")).select("person_id", "survivor"),
+                      table_path(target, "merged_account"))
+    merged = customers.merge_accounts(assigned)
+    write_new(merged.select(*account.columns), table_path(target, "customer_account"))
+    receipts = write_new(customers.move_receipts(order, moved), table_path(target, "customer_order"))
+    counts = receipts.groupBy(F.col("customer_id").alias("person_id")).agg(F.count(F.lit(1)).alias("receipts"))
+    return (merged.join(counts, "person_id", "left")
+            .select("person_id", "card_number", "accounts", F.coalesce("receipts", F.lit(0)).alias("receipts")))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each product's title and price with the period in which they held, from the change feed."""
+    history = catalogue.price_history(*_t(spark, tables_dir, "product", "product_change"))
+    return write_new(history, _out(spark, out_dir, "price-history"))
+
+
+def sales_above_list_price(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per market: receipt lines charged above the list price of their time, and the overcharge.
+
+    The lines themselves are stored with their list price.
+    """
+    product, feed, order, details = _t(spark, tables_dir, "product", "product_change", "customer_order",
+                                       "order_details")
+    history = catalogue.price_history(product, feed)
+    lines = write_new(catalogue.lines_above_list_price(history, order, details), _out(spark, out_dir, "overcharged"))
+    excess = (F.col("price_with_discount") - F.col("list_price")) * F.col("product_amount")
+    return lines.groupBy("market_id").agg(F.count(F.lit(1)).alias("lines"),
+                                          F.sum(excess).cast(MONEY_SUM).alias("overcharge"))

@@ -4,32 +4,34 @@
 each result in the typed text layout in its own folder and reports one row
 per report (a failing report gives its error and the others still run).
 ``grade_report_results`` compares freshly computed reports with stored
-results: row count, column names, types and every cell in order.
+results that the same reports written as SQL gave: row count, column names,
+types and every cell in order.
 ``run_sql`` runs the reports written as SQL against the registered tables.
 """
 
 from __future__ import annotations
 
+import logging
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillroll.functions.typed_text import READ_TYPES, type_name
 from tillroll.operators.reconcile import with_position
 from tillroll.plans.reports import REPORTS
 from tillroll.schema import TABLES
 from tillroll.session import new_folder
 from tillroll.sources import sql_batch
-from tillroll.sources.tables import read_table, read_tables, register
-from tillroll.sources.typed_csv import read_typed_text, write_typed_text
+from tillroll.sources.tables import read_table, read_tables, register, write_new
+from tillroll.sources.typed_csv import write_typed_text
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 RUN_SCHEMA = "report string, row_count bigint, error string"
 GRADE_SCHEMA = ("report string, expected_rows bigint, actual_rows bigint, same_names boolean, "
-                "same_types boolean, mismatched_rows bigint, passed boolean, error string")
+                "same_types boolean, different_rows bigint, passed boolean")
+
+log = logging.getLogger(__name__)
 
 
 class ReportTables:
@@ -71,63 +73,51 @@ def market_reports_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.createDataFrame(outcomes, RUN_SCHEMA)
 
 
-def _positioned_stored(spark: SparkSession, path: str) -> tuple[DataFrame, StructType]:
-    records, _ = read_typed_text(spark, path, with_position=True)
-    # one small row per stored part file; part files are named in the order they were written
-    per_file = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = (records.join(F.broadcast(offsets), "file_name")
-              .withColumn("position", F.col("_offset") + F.col("line_no") - 3)
-              .drop("file_name", "line_no", "_offset"))
-    return ranked, StructType([f for f in records.schema.fields if f.name not in ("file_name", "line_no")])
-
-
-def grade_report(spark: SparkSession, actual: DataFrame, stored_path: str) -> tuple:
-    """(expected_rows, actual_rows, same_names, same_types, mismatched_rows) of one report."""
-    expected, expected_schema = _positioned_stored(spark, stored_path)
-    names = [f.name for f in actual.schema.fields]
-    same_names = names == [f.name for f in expected_schema.fields]
-    same_types = [type_name(f.dataType) for f in actual.schema.fields] == [
-        type_name(f.dataType) for f in expected_schema.fields]
-    if not (same_names and same_types):
-        return expected.count(), actual.count(), same_names, same_types, None
-    typed = actual.select(*[F.col(n).cast(READ_TYPES[type_name(f.dataType)]).alias(n)
-                            for n, f in zip(names, actual.schema.fields)])
-    got = with_position(typed).alias("a")
-    want = expected.alias("e")
-    equal = F.lit(True)
-    for n in names:
-        equal = equal & F.col(f"a.{n}").eqNullSafe(F.col(f"e.{n}"))
-    joined = got.join(want, F.col("a.position") == F.col("e.position"), "full")
-    stats = joined.agg(F.count(F.col("e.position")).alias("expected_rows"),
-                       F.count(F.col("a.position")).alias("actual_rows"),
-                       F.count_if(~(equal & F.col("a.position").isNotNull() & F.col("e.position").isNotNull()))
-                       .alias("mismatched")).first()
-    return stats["expected_rows"], stats["actual_rows"], True, True, stats["mismatched"]
-
-
-def grade_report_results(spark: SparkSession, tables_dir: str, expected_dir: str | None = None) -> DataFrame:
+def grade_report(spark: SparkSession, actual: DataFrame, expected_dir: str, name: str, differences_path: str) -> tuple:
+    """(expected_rows, actual_rows, same_names, same_types, different_rows) of one report.
+
+    The cells are compared by position, null equal to null. Both sides of
+    every row that differs are kept under ``differences_path``.
+    """
+    expected, kinds = sql_batch.stored_rows(spark, expected_dir, name)
+    same_names = actual.columns == [column for column, _ in kinds]
+    same_types = [kind for _, kind in actual.dtypes] == [kind for _, kind in kinds]
+    got = with_position(actual.toDF(*[f"c{i}" for i in range(len(actual.columns))]))
+
+    def cells(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("position", F.struct(*[c for c in rows.columns if c != "position"]).alias(side))
+
+    both = cells(expected, "expected").join(cells(got, "actual"), "position", "full")
+    # rows of different types have no equal cells to look for
+    differing = both.where(~F.col("expected").eqNullSafe(F.col("actual"))) if same_types else both
+    different = write_new(differing, differences_path).count()
+    return expected.count(), got.count(), same_names, same_types, different
+
+
+def grade_report_results(spark: SparkSession, tables_dir: str, expected_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
     """Compare each report, computed now, with its stored expected result.
 
-    ``expected_dir`` holds one typed-layout folder per report, as written by
-    ``market_reports_run``; without it, the reports are first run and stored,
-    and the fresh computation is graded against that stored run.
+    ``expected_dir`` holds results kept by ``run_sql``; without it, the reports
+    written as SQL are run first and give the expectation. The rows that
+    differ are kept under ``out_dir``, a folder for each report.
     """
+    tables = ReportTables(spark, tables_dir)
+    out_dir = out_dir or new_folder(spark, "report-differences")
     if expected_dir is None:
         expected_dir = new_folder(spark, "expected-reports")
-        market_reports_run(spark, tables_dir, expected_dir)
-    tables = ReportTables(spark, tables_dir)
+        register({name: table for name, table in tables.opened.items() if isinstance(table, DataFrame)})
+        sql_batch.run_sql(spark, report_statements(), expected_dir)
     outcomes = []
     for name, (inputs, report) in REPORTS.items():
         try:
-            exp_rows, act_rows, same_names, same_types, mismatched = grade_report(
-                spark, report(*[tables[t] for t in inputs]), f"{expected_dir}/{name}")
-            passed = bool(same_names and same_types and exp_rows == act_rows and mismatched == 0)
-            outcomes.append((name, exp_rows, act_rows, same_names, same_types, mismatched, passed, None))
-        except Exception as exc:  # a report that cannot be graded is reported as failed
-            outcomes.append((name, None, None, None, None, None, False,
-                             f"{type(exc).__name__}: {exc}".splitlines()[0]))
+            grade = grade_report(spark, report(*[tables[t] for t in inputs]), expected_dir, name, f"{out_dir}/{name}")
+            expected_rows, actual_rows, same_names, same_types, different = grade
+            passed = same_names and same_types and expected_rows == actual_rows and different == 0
+            outcomes.append((name, *grade, passed))
+        except Exception as exc:  # a report without a result on either side has failed; the others are still graded
+            log.warning("report %s could not be graded: %s", name, exc)
+            outcomes.append((name, None, None, None, None, None, False))
     return spark.createDataFrame(outcomes, GRADE_SCHEMA)
 
 

@@ -48,6 +48,14 @@ def store_result(result: DataFrame, path: str) -> int:
     return result.sparkSession.read.parquet(path).count()
 
 
+def stored_rows(spark: SparkSession, results_dir: str, statement: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """A stored result's numbered columns with each row's ``position``, and the columns' names and types."""
+    stored = spark.read.parquet(_result_path(results_dir, statement))
+    kinds = [(f.metadata["name"], "void" if f.metadata["void"] else f.dataType.simpleString())
+             for f in stored.schema.fields if f.name != "position"]
+    return stored, kinds
+
+
 def read_result(spark: SparkSession, results_dir: str, statement: str) -> DataFrame:
     """A stored result with its names, types and rows in order."""
     stored = spark.read.parquet(_result_path(results_dir, statement)).orderBy("position")

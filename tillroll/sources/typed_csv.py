@@ -26,6 +26,7 @@ from tillroll.functions.typed_text import (
     integer_field,
     price_field,
     render,
+    restore_line_breaks,
     type_name,
 )
 from tillroll.schema import EXPORT_COLUMNS, EXPORT_TYPES, MONEY
@@ -128,31 +129,35 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
                                            hash_sum("second").alias("h2"))
 
 
-def redelivered_files(lines: DataFrame, fingerprints: DataFrame | None = None) -> DataFrame:
-    """Files whose line texts equal, line by line and in count, those of a file with a smaller name.
-
-    Files with equal fingerprints are candidates; each candidate is then
-    compared line by line with the smallest-named file of its fingerprint, so
-    the answer is exact and the work is linear in the candidates' lines (no
-    pairs of files are formed). Returns ``file_name`` and ``original``.
-    """
-    fp = file_fingerprints(lines) if fingerprints is None else fingerprints
+def same_fingerprint(fingerprints: DataFrame) -> DataFrame:
+    """Files sharing their fingerprint with a smaller-named file: ``file_name``, that ``original`` and ``n`` lines."""
     key = ["n", "h1", "h2"]
-    originals = fp.groupBy(*key).agg(F.min("file_name").alias("original"))
-    candidates = fp.join(originals, key).where(F.col("file_name") != F.col("original")).select(
-        "file_name", "original", "n")
-    original_lines = lines.select(F.col("file_name").alias("original"), "line_no",
-                                  F.col("line").alias("original_line"))
+    originals = fingerprints.groupBy(*key).agg(F.min("file_name").alias("original"))
+    return (fingerprints.join(originals, key).where(F.col("file_name") != F.col("original"))
+            .select("file_name", "original", "n"))
+
+
+def verified_copies(lines: DataFrame, candidates: DataFrame, original_lines: DataFrame) -> DataFrame:
+    """Candidates of which every line equals that of their original; only lines of these files are moved."""
+    wanted = candidates.select(F.col("original").alias("file_name")).distinct()
+    originals = (original_lines.join(wanted, "file_name", "left_semi")
+                 .select(F.col("file_name").alias("original"), "line_no", F.col("line").alias("original_line")))
     compared = (lines.join(candidates, "file_name")
-                .join(original_lines, ["original", "line_no"], "left")
+                .join(originals, ["original", "line_no"], "left")
                 .groupBy("file_name", "original", "n")
                 .agg(F.count(F.when(F.col("line") == F.col("original_line"), 1)).alias("equal")))
     return compared.where(F.col("equal") == F.col("n")).select("file_name", "original")
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Export lines without the lines of re-delivered files."""
-    return lines.join(redelivered_files(lines), "file_name", "left_anti")
+def redelivered_files(lines: DataFrame, fingerprints: DataFrame | None = None) -> DataFrame:
+    """Files whose line texts equal, line by line and in count, those of a file with a smaller name.
+
+    Files with equal fingerprints are candidates; each is then compared with
+    the smallest-named file of its fingerprint, so the answer is exact and no
+    pairs of files are formed. Returns ``file_name`` and ``original``.
+    """
+    fingerprints = file_fingerprints(lines) if fingerprints is None else fingerprints
+    return verified_copies(lines, same_fingerprint(fingerprints), lines)
 
 
 # ---------------------------------------------------------------- our own files
@@ -223,7 +228,9 @@ def read_typed_text(spark: SparkSession, path: str, with_position: bool = False)
     schema = StructType([StructField(n, READ_TYPES[t.strip().upper()], True) for n, t in zip(names, types)])
     as_text = ", ".join(f"`{n}` string" for n in names)
     raw_fields = F.split("line", ",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)", -1)
-    parsed = (lines.where((F.col("line_no") > 2) & (F.col("line") != ""))
+    # in a layout of one column an empty line is a record: a null
+    is_record = F.lit(len(names) == 1) | (F.col("line") != "")
+    parsed = (lines.where((F.col("line_no") > 2) & is_record)
               .withColumn("fields", F.from_csv("line", as_text, {"mode": "PERMISSIVE", "escape": "\""}))
               .withColumn("raw", raw_fields))
 
@@ -231,7 +238,7 @@ def read_typed_text(spark: SparkSession, path: str, with_position: bool = False)
         text = F.col("fields")[name]
         if dtype == READ_TYPES["CHAR"]:
             # a quoted empty field is an empty string; an unquoted empty field is null
-            text = F.when(F.col("raw")[i] == '""', F.lit("")).otherwise(text)
+            text = F.when(F.col("raw")[i] == '""', F.lit("")).otherwise(restore_line_breaks(text))
         return text
 
     typed = [value(i, n, f.dataType).try_cast(f.dataType).alias(n)
@@ -244,8 +251,3 @@ def read_typed_text(spark: SparkSession, path: str, with_position: bool = False)
     rejects = parsed.where(bad).select("file_name", "line_no", "line",
                                        F.lit("does not match the declared layout").alias("reason"))
     return records, rejects
-
-
-def stored_order(records: DataFrame) -> DataFrame:
-    """Records of a result stored by ``write_typed_text`` in their stored order."""
-    return records.orderBy("file_name", "line_no")

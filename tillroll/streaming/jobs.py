@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import line_spend
 from tillroll.operators.merge import apply_latest
 from tillroll.schema import MONEY_SUM
-from tillroll.session import new_folder
+from tillroll.session import committed, new_folder
 from tillroll.sources.tables import read_table, write_new
 from tillroll.sources.typed_csv import (
     RECORD_COLUMNS,
@@ -132,8 +132,8 @@ def export_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str |
     content) need whole files, so they are made when the result is
     assembled, from the headers and the summed fingerprints; only the lines
     of candidate copies are compared again, to verify them. Malformed and
-    incomplete lines are written to a new folder under
-    ``<state_dir>/quarantine`` at each assembly.
+    incomplete lines, and all lines of files whose two header lines have
+    arrived and are wrong, are stored once under ``<state_dir>/quarantine``.
     """
     state = _state(spark, state_dir, "export-stream")
     lines = stream_table(spark, tables_dir, "export_line", max_files_per_trigger, source_glob)
@@ -150,8 +150,21 @@ def export_stream_ingest(spark: SparkSession, tables_dir: str, state_dir: str |
     judged = (parsed.join(verdicts, "file_name", "left")
               .join(redelivered_files(all_lines, fingerprints), "file_name", "left_anti"))
     good = judged.where(F.col("accepted") & F.col("reason").isNull())
-    quarantine = judged.where(F.col("accepted") & (F.col("reason").isNotNull() | incomplete(good))).select(
+    bad_lines = judged.where(F.col("accepted") & (F.col("reason").isNotNull() | incomplete(good))).select(
         "file_name", "line_no", "line", F.coalesce("reason", F.lit("incomplete record")).alias("reason"))
-    quarantine.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(new_folder(spark, f"{state}/quarantine/run"))
+    complete = headers.groupBy("file_name").agg(F.count_distinct("line_no").alias("n")).where("n = 2")
+    bad_files = verdicts.where(~F.col("accepted")).join(complete, "file_name", "left_semi")
+    rejected = (all_lines.join(bad_files, "file_name", "left_semi")
+                .withColumn("reason", F.lit("file rejected: wrong header lines")))
+    _set_aside(spark, bad_lines.unionByName(rejected.select(*REJECT_COLUMNS)), f"{state}/quarantine")
     return (good.where(~incomplete(good)).select(*RECORD_COLUMNS)
             .withColumn("price_with_discount", F.col("price_with_discount").cast("double")))
+
+
+def _set_aside(spark: SparkSession, lines: DataFrame, folder: str) -> None:
+    """Add the lines that no earlier call has stored to the quarantine, in a folder of their own."""
+    runs = [f"{folder}/{run}" for run in committed(spark, folder)]
+    if runs:
+        stored = spark.read.schema(lines.schema).parquet(*runs)
+        lines = lines.join(stored.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    lines.select(*REJECT_COLUMNS).write.mode("errorifexists").parquet(new_folder(spark, f"{folder}/run"))

@@ -12,9 +12,19 @@ def _hang_on_lowest(links: DataFrame, low: DataFrame) -> DataFrame:
     return links.join(low, "a").select("a", "b", "low")
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on its component's smallest one: then none with a smaller neighbour has another."""
+    nodes = _both_ways(links).groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+    return nodes.where("low < a AND n > 1").isEmpty()
+
+
 def _round(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step; every row of the result has a > b."""
-    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = _both_ways(links)
     low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
     large = (_hang_on_lowest(both, low).where("b > a")
              .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
@@ -35,12 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns[:2]
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct()
-    links, seen = stage(links, "components"), None
-    while True:
-        # The table is unchanged exactly when every node already hangs on its component's smallest node.
-        state = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
-        if state == seen or not state[0]:
-            break
-        links, seen = stage(_round(links), "components"), state
+    links = stage(links, "components")
+    while not _settled(links):
+        links = stage(_round(links), "components")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)

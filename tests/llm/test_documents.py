@@ -166,6 +166,18 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language.identify(docs(spark, ["text"]), {}).first().lang_pred == "und"
 
 
+def test_long_texts_of_clear_language_are_accepted(spark):
+    rng = np.random.default_rng(4)
+    syllables = {"a": ["ka", "lo", "mi", "ten", "su", "ra", "vel", "no"], "b": ["sch", "ei", "gru", "nd", "ach", "wo", "pf", "ut"]}
+    words = {lang: ["".join(rng.choice(s, 4)) for _ in range(2000)] for lang, s in syllables.items()}
+    texts = [(lang, " ".join(rng.choice(words[lang], 60))) for lang in words for _ in range(400)]
+    learned = language.learn_samples(docs(spark, [t for _, t in texts], lang=[la for la, _ in texts]))
+    long = {lang: " ".join(rng.choice(words[lang], 400_000)) for lang in words}
+    assert min(map(len, long.values())) > 3_000_000
+    found = language.identify(docs(spark, list(long.values())), learned).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.rejected) for r in found] == [("a", False), ("b", False)]
+
+
 def test_pairs_of_harmless_terms_raise_the_score(spark):
     rng = np.random.default_rng(2)
     texts, labels = [], []

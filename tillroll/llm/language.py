@@ -2,7 +2,10 @@
 
 A text compresses best with the dictionary of its own language. Each language
 seen in labelled documents gets a dictionary of raw text samples; a text is
-compressed once with each, and the smallest result names its language.
+compressed once with each, and the smallest result names its language. Long
+texts are compressed in blocks that each start from the dictionary alone:
+otherwise a text's own beginning soon serves as well as any dictionary, and
+the lead of the right language stops growing while the text goes on.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
+BLOCK_BYTES = 1 << 16  # less than a dictionary, and with it within the compressor's window
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 
 
@@ -63,6 +67,12 @@ def _compressors(samples: dict[str, bytes]) -> dict[str, zstd.ZstdCompressor]:
     return made
 
 
+def compressed_size(body: bytes, compressor: zstd.ZstdCompressor) -> int:
+    """The bytes that all blocks of ``body`` take, each compressed with a fresh dictionary."""
+    view = memoryview(body)
+    return sum(len(compressor.compress(view[at:at + BLOCK_BYTES])) for at in range(0, len(view), BLOCK_BYTES))
+
+
 def decide(sizes: dict[str, int], min_margin: float) -> tuple[str, float, bool]:
     """Language, confidence and rejection from the compressed sizes in bytes; ties go to the first language by name."""
     best = min(sizes, key=lambda lang: (sizes[lang], lang))
@@ -94,7 +104,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0
                     found.append((UNKNOWN, 0.0, True))
                     continue
                 body = letters(text)
-                found.append(decide({lang: len(c.compress(body)) for lang, c in compressors.items()}, min_margin))
+                found.append(decide({lang: compressed_size(body, c) for lang, c in compressors.items()}, min_margin))
             langs, scores, rejected = zip(*found) if found else ((),) * 3
             yield pa.record_batch([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                                    pa.array(rejected, pa.bool_())], schema.names)

@@ -119,12 +119,12 @@ def test_mix_meets_targets_within_half_a_document(spark):
 # Packing
 
 def test_packed_pieces_give_the_tokens_back(spark):
-    texts = [*ODD_TEXTS, "it's we'll I'D 123 4 \n\n  x ", *(" ".join(WORDS[:n % 12 + 1] * (n * 7)) for n in range(60))]
+    marked = ["<|endoftext|>", "one  <|endoftext|>  two\n<|endoftext|><|endoftext|>\n\n<|endoftext|", "a<|ENDOFTEXT|>b<|endoftext|>c"]
+    texts = [*ODD_TEXTS, *marked, "it's we'll I'D 123 4 \n\n  x ", *(" ".join(WORDS[:n % 12 + 1] * (n * 7)) for n in range(60))]
     size, rows = 256, defaultdict(list)
     for r in packing.pack(docs(spark, texts), size=size).collect():
         rows[r.doc_id].append(r)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     filled = defaultdict(list)
     for i, text in enumerate(texts):
         pieces = sorted(rows[i], key=lambda r: r.piece)

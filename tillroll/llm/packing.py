@@ -69,8 +69,9 @@ def pack(docs: DataFrame, ranks_path: str | None = None, size: int = 2048, open_
     ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document before it),
     ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``sequence_id``
     and ``offset`` (place in the sequence). Only documents longer than a sequence
-    are cut. A null text is empty and gives the end token alone. Rows are packed
-    one by one, so rows sharing an id, or without one, are packed separately.
+    are cut. The string <|endoftext|> in a text is the vocabulary's token of that
+    name. A null text is empty and gives the end token alone. Rows are packed one
+    by one, so rows sharing an id, or without one, are packed separately.
 
     ``ranks_path`` is a rank file of a byte-level vocabulary on the machine that
     starts the job; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR.
@@ -84,7 +85,7 @@ def pack(docs: DataFrame, ranks_path: str | None = None, size: int = 2048, open_
         sequences = OpenSequences(size, open_sequences, TaskContext.get().partitionId() << 40)
         # Some hundred documents at a time bound the memory that their tokens take.
         for batch in (whole.slice(at, BATCH_DOCS) for whole in rows for at in range(0, len(whole), BATCH_DOCS)):
-            tokens = [encode(t.as_py() or "").astype("<u4").tobytes() + end for t in batch.column("text")]
+            tokens = [encode(t.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end for t in batch.column("text")]
             pieces = [(len_, doc, i, start) for doc, ids in enumerate(tokens)
                       for i, (start, len_) in enumerate(cut(len(ids) // 4, size))]
             pieces.sort(reverse=True)  # within a batch the long ones go first, and short ones fill the gaps

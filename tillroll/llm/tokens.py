@@ -11,6 +11,9 @@ import tiktoken
 # The vocabulary's split rule. Repeats that cannot give characters back make it faster.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+# Added to the vocabulary after its last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def read_ranks(path: str | None = None) -> bytes:
     """A rank file's content; by default that of byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR."""
@@ -20,6 +23,9 @@ def read_ranks(path: str | None = None) -> bytes:
 
 @lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokeniser of a rank file. Control strings in a text are ordinary text to it."""
+    """The tokeniser of a rank file, with ``END_OF_TEXT`` as one more token.
+
+    Pass ``allowed_special="all"`` when encoding, so that the string gets its own id inside a text too.
+    """
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: max(table.values()) + 1})

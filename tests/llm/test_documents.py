@@ -72,6 +72,13 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([4, 6, 2, None])
 
 
+def test_texts_sharing_an_id_do_not_remove_each_other(spark):
+    first, second = "the first text of all", "quite another text here"
+    table = docs(spark, [(1, first), (2, first), (2, second), (4, second), (6, "sixth text once"), (6, "and a different one")])
+    kept = simhash.drop_near_duplicates(table).collect()
+    assert_same_rows([(r.doc_id, r.text) for r in kept], [(1, first), (2, second), (6, "sixth text once"), (6, "and a different one")])
+
+
 # Repeated lines
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

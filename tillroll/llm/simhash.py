@@ -104,10 +104,13 @@ def as_hex(mark: Column) -> Column:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one document of every group of near duplicates: the one with the smallest ``doc_id``.
 
-    Columns stay as they are. Repeated rows of one document keep one row. Rows
-    without an id cannot be told apart and stay.
+    Columns stay as they are. Repeated rows of one document keep one row. Texts
+    that share an id are separate documents, so only rows of the same group
+    remove each other. Rows without an id cannot be told apart and stay.
     """
-    found = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    # With the text's hash in its id, a document belongs to one group only.
+    named = docs.where("doc_id IS NOT NULL").withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = near_duplicates(named.select(F.col("_document").alias("doc_id"), "text"), shingle_words, max_bits)
+    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_document")).distinct()
+    kept = named.join(extra, "_document", "left_anti").dropDuplicates(["_document"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

@@ -220,6 +220,14 @@ def test_words_before_known_data_reveal_unknown_identifiers(spark):
     assert found[8] == {"id": [(15, 26)]} and found[9] == {}
 
 
+def test_trust_spreads_along_long_chains_of_patterns(spark):
+    # Invented numbers: "one code" precedes known ones, and each further pattern shares four with the pattern before it.
+    known = [f"one code +1 (555) 010-{1000 + i} now" for i in range(8)]
+    chain = [f"{word} code KX-{k}{i}0077 now" for k in range(7) for i in range(4) for word in WORDS[k:k + 2]]
+    found = found_spans(spark, [*known, *chain, "eight code ZZ-99999 now", "nine code ZZ-99998 now"])
+    assert found[-2:] == [{"id": [(11, 19)]}, {}]
+
+
 # Shared edge cases
 
 OPERATORS = {

@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers are known by their form.
 The two words before them are patterns ("account number", "call me on"). A
 pattern that mostly precedes known data makes the other identifiers after it
-suspect, these lend trust to further patterns, and so on for a few rounds.
+suspect, these lend trust to further patterns, and so on until none is added.
 Identifiers after patterns that end up trusted are personal data too.
 Everything is built from Spark's own functions.
 """
@@ -69,23 +69,26 @@ def find_form(text: Column, kind: str, form: str) -> Column:
     return F.when(text.rlike(form), F.aggregate(parts, first, step, lambda seen: seen["found"])).otherwise(F.array().cast(none))
 
 
-def trusted_patterns(sightings: DataFrame, rounds: int = 3, min_trust: float = 0.5, min_known: int = 3) -> DataFrame:
-    """Score the graph of patterns and the identifiers they precede; return the ``pattern`` values to trust.
+def trusted_patterns(sightings: DataFrame, min_trust: float = 0.5, min_known: int = 3) -> DataFrame:
+    """Follow the graph of patterns and the identifiers they precede; return the ``pattern`` values to trust.
 
     ``sightings`` has ``pattern``, ``instance`` and ``known`` (found by its form).
-    A pattern's trust is the mean trust of its distinct instances, an unknown
-    instance's that of its best pattern. Patterns need ``min_known`` trusted
-    instances and a trust of ``min_trust``.
+    An instance is trusted if it is known or follows a trusted pattern. Patterns
+    need ``min_known`` trusted instances, and a share of ``min_trust`` among their
+    distinct ones. Trust only spreads, so the search ends when a round adds no pattern.
     """
     links = stage(sightings.where("pattern <> ''").groupBy("pattern", "instance").agg(F.max("known").alias("known")), "patterns")
-    trust = links.groupBy("instance").agg(F.max(F.col("known").cast("double")).alias("trust"))
-    for _ in range(rounds):
+    trust, before = links.groupBy("instance").agg(F.max("known").alias("trusted")), 0
+    while True:
         scored = (links.select("pattern", "instance").join(trust, "instance").groupBy("pattern")
-                  .agg(F.avg("trust").alias("worth"), F.count_if(F.col("trust") >= min_trust).alias("backing")))
-        patterns = stage(scored.where((F.col("worth") >= min_trust) & (F.col("backing") >= min_known)), "trusted")
-        lent = links.join(patterns, "pattern", "left").groupBy("instance")
-        trust = lent.agg(F.greatest(F.max(F.col("known").cast("double")), F.coalesce(F.max("worth"), F.lit(0.0))).alias("trust"))
-    return patterns.select("pattern")
+                  .agg(F.avg(F.col("trusted").cast("double")).alias("share"), F.count_if("trusted").alias("backing")))
+        patterns = stage(scored.where((F.col("share") >= min_trust) & (F.col("backing") >= min_known)).select("pattern"), "trusted")
+        found = patterns.count()
+        if found == before:
+            return patterns
+        before = found
+        lent = links.join(patterns.withColumn("lends", F.lit(True)), "pattern", "left")
+        trust = lent.groupBy("instance").agg(F.max(F.col("known") | F.col("lends").isNotNull()).alias("trusted"))
 
 
 def find_personal_data(docs: DataFrame, **graph_options) -> DataFrame:

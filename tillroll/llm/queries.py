@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_dedup, mixing, neighbours, packing, personal_data, simhash, topk, toxicity
+from tillroll.llm import (
+    fill_in_middle,
+    language,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    personal_data,
+    simhash,
+    topk,
+    toxicity,
+)
 from tillroll.sources.tables import table_path
 
 
@@ -77,3 +88,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in forms),
                         F.sha2(personal_data.span_list(forms).cast("binary"), 256).alias("base_sha256"),
                         personal_data.span_list([*forms, "id"]).alias("spans"))
+
+
+def middle_filling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut into a fill-in-the-middle example, with digests of the example and of the text read back."""
+    made = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       *(F.sha2(F.col(text).cast("binary"), 256).alias(f"{text}_sha256") for text in ("output", "restored")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.spans import find_matches, outside
 from tillroll.session import stage
 
 # Where a repeat cannot give characters back it is possessive (++), and a match starts at the start of a run or at
@@ -53,20 +54,10 @@ def _pattern(before: Column) -> Column:
 
 def find_form(text: Column, kind: str, form: str) -> Column:
     """Valid matches of a form as structs of ``start``, ``end`` (code points), ``pattern`` and ``instance``."""
-    # Splitting at the matches gives what lies between them; the lengths of both add up to positions.
-    parts = F.arrays_zip(F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("hit"))
-    none = "array<struct<start:int,end:int,pattern:string,instance:bigint>>"
-
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        found = F.struct(start.alias("start"), end.alias("end"), _pattern(part["gap"]).alias("pattern"),
-                         F.xxhash64(F.lower(part["hit"])).alias("instance"))
-        valid = part["hit"].isNotNull() & _valid(kind, part["hit"])
-        return F.struct(end.alias("at"), F.when(valid, F.concat(seen["found"], F.array(found))).otherwise(seen["found"]).alias("found"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(none).alias("found"))
-    return F.when(text.rlike(form), F.aggregate(parts, first, step, lambda seen: seen["found"])).otherwise(F.array().cast(none))
+    valid = F.filter(find_matches(text, form), lambda m: _valid(kind, m["hit"]))
+    return F.transform(valid, lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), _pattern(m["before"]).alias("pattern"),
+        F.xxhash64(F.lower(m["hit"])).alias("instance")))
 
 
 def trusted_patterns(sightings: DataFrame, min_trust: float = 0.5, min_known: int = 3) -> DataFrame:
@@ -102,9 +93,8 @@ def find_personal_data(docs: DataFrame, **graph_options) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     hits = docs.select("doc_id", *(find_form(text, kind, form).alias(kind) for kind, form in (FORMS | {"id": IDENTIFIER}).items()))
-    known = F.concat(*FORMS)
-    free = F.filter("id", lambda i: ~F.exists(F.col("known"), lambda k: (k["start"] < i["end"]) & (i["start"] < k["end"])))
-    hits = stage(hits.withColumn("row", F.monotonically_increasing_id()).withColumn("known", known).withColumn("id", free), "personal-data")
+    hits = hits.withColumn("row", F.monotonically_increasing_id()).withColumn("known", F.concat(*FORMS))
+    hits = stage(hits.withColumn("id", outside(F.col("id"), F.col("known"))), "personal-data")
 
     def sightings(column: str) -> DataFrame:
         return hits.select("row", F.explode(column).alias("at"), F.lit(column == "known").alias("known")).select("row", "known", "at.*")

@@ -13,6 +13,7 @@ from tillroll.llm import (
     neighbours,
     packing,
     personal_data,
+    secret_scan,
     simhash,
     topk,
     toxicity,
@@ -95,3 +96,12 @@ def middle_filling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     made = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        *(F.sha2(F.col(text).cast("binary"), 256).alias(f"{text}_sha256") for text in ("output", "restored")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of what its form gives away, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+    forms = list(secret_scan.FORMS)
+    return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in forms),
+                        F.sha2(secret_scan.span_list(forms).cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.span_list([*forms, "random"]).alias("spans"))

@@ -97,22 +97,24 @@ def test_running_results_and_free_spans(spark):
         assert free == [s for s in spans if not any(k.start < s.end and s.start < k.end for k in known)]
 
 
+PARTS = "get set user account order total report customer index value cache stream default config page number service table row name".split()
+
+
 def random_string(rng, characters, n=24):
     return "".join(rng.choices(characters, k=n))
 
 
-def test_random_strings_are_told_from_identifiers(spark):
-    rng = random.Random(7)
-    parts = "get set user account order total report customer index value cache stream default config page number service table row name".split()
+def identifier_from(rng):
+    words = rng.choices(PARTS, k=4)
+    return rng.choice(["_".join(words), "-".join(words), "".join(w.title() for w in words), "/".join(words)])
 
-    def identifier():
-        words = rng.choices(parts, k=4)
-        return rng.choice(["_".join(words), "-".join(words), "".join(w.title() for w in words), "/".join(words)])
 
+def test_random_strings_are_told_from_identifiers(spark):
+    rng = random.Random(7)
     letters = string.ascii_letters + string.digits
-    samples = [(random_string(rng, letters), True) for _ in range(500)] + [(identifier(), False) for _ in range(500)]
+    samples = [(random_string(rng, letters), True) for _ in range(500)] + [(identifier_from(rng), False) for _ in range(500)]
     weights = secret_scan.learn(spark.createDataFrame([*samples, (None, True), ("é ü", False)], "value string, is_random boolean"))
-    held_out = [(random_string(rng, letters), True) for _ in range(500)] + [(identifier(), False) for _ in range(500)]
+    held_out = [(random_string(rng, letters), True) for _ in range(500)] + [(identifier_from(rng), False) for _ in range(500)]
     judged = (spark.createDataFrame(held_out, "value string, is_random boolean")
               .withColumn("found", secret_scan.log_ratio(F.col("value"), weights) >= 10).groupBy("is_random", "found").count().collect())
     right = sum(r["count"] for r in judged if r.is_random == r.found)
@@ -123,7 +125,7 @@ def test_unnamed_secret_is_found_beside_ordinary_words(spark):
     rng = random.Random(9)
     named = [f"token = {random_string(rng, string.ascii_letters + string.digits)} end" for _ in range(60)]
     hidden = random_string(rng, string.ascii_letters + string.digits)
-    texts = [*named, f"responsibilities of administration {hidden} notwithstanding", "internationalisation of documentation " * 3000]
+    texts = [*named, f"responsibilities of administration {hidden} notwithstanding", " ".join(identifier_from(rng) for _ in range(3000))]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, random string")
     rows = {r.doc_id: r for r in secret_scan.find_secrets(docs).collect()}
     assert [s.value for s in rows[60].random] == [hidden]
@@ -135,5 +137,7 @@ def test_unnamed_secret_is_found_beside_ordinary_words(spark):
 
 def test_no_samples_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "q8Zk2LmX0pVb7TnR4sWd"), (None, None)], "doc_id long, text string")
-    assert all(not r.random for r in secret_scan.find_secrets(docs).collect())
+    samples = spark.createDataFrame([], "value string, is_random boolean")
+    assert all(not r.random for r in secret_scan.find_secrets(docs, samples).collect())
+    assert len(secret_scan.find_secrets(docs).collect()) == 2
     assert secret_scan.find_secrets(docs.limit(0)).collect() == []

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.spans import find_matches, outside
@@ -36,15 +36,18 @@ def _found(text: Column, kind: str, form: str) -> Column:
     return F.filter(spans, lambda m: F.length(m["value"]) >= least)
 
 
-def learn(samples: DataFrame, smoothing: float = 4.0) -> list[float]:
+def learn(samples: DataFrame, trust: float = 0.8, half_trust_at: int = 50) -> list[float]:
     """Learn how much each pair of neighbouring characters speaks for a random string.
 
     ``samples`` has ``value`` and ``is_random``. Both models give the chance of a
     character after the one before it, counted over all distinct samples of
-    their label; ``smoothing`` is how many times a character's chance anywhere
-    counts beside these. The result is the logarithm of the ratio of the models'
-    chances, at ``CODES`` times the first character plus the second. Other characters and
-    nulls are passed over. Without samples of both labels nothing looks random.
+    their label, and mixed with its chance anywhere. After a frequent character
+    the first counts for ``trust``, after one seen ``half_trust_at`` times for half
+    of that, so neither a rare character nor an unseen pair decides alone.
+
+    The result is the logarithm of the ratio of the models' chances, at ``CODES``
+    times the first character plus the second. Other characters and nulls are
+    passed over. Without samples of both labels nothing looks random.
     """
     pairs = (samples.where("value IS NOT NULL AND is_random IS NOT NULL").select("value", "is_random").distinct()
              .select("is_random", F.explode(_pairs(F.col("value"))).alias("pair")).where(F.col("pair").rlike("^[+-z]{2}$")))
@@ -53,15 +56,16 @@ def learn(samples: DataFrame, smoothing: float = 4.0) -> list[float]:
         counts[label][ord(pair[0]) - FIRST_CODE][ord(pair[1]) - FIRST_CODE] = n
     if not all(any(map(any, table)) for table in counts.values()):
         return [0.0] * CODES ** 2
-    random, ordinary = (_log_chances(counts[label], smoothing) for label in (True, False))
+    random, ordinary = (_log_chances(counts[label], trust, half_trust_at) for label in (True, False))
     return [a - b for a, b in zip(random, ordinary)]
 
 
-def _log_chances(counts: list[list[int]], smoothing: float) -> list[float]:
+def _log_chances(counts: list[list[int]], trust: float, half_trust_at: int) -> list[float]:
     """Logarithms of the chance of each second character after each first one."""
     anywhere = [sum(column) + 1 for column in zip(*counts)]
     total = sum(anywhere)
-    return [log((n + smoothing * seen / total) / (sum(row) + smoothing)) for row in counts for n, seen in zip(row, anywhere)]
+    return [log(trust * n / (sum(row) + half_trust_at) + (1 - trust * sum(row) / (sum(row) + half_trust_at)) * seen / total)
+            for row in counts for n, seen in zip(row, anywhere)]
 
 
 def _pairs(value: Column) -> Column:
@@ -78,7 +82,14 @@ def log_ratio(value: Column, weights: list[float]) -> Column:
     return F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, place(pair)))
 
 
-def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_log_ratio: float = 10.0) -> DataFrame:
+def _hashes(spark: SparkSession, n: int) -> DataFrame:
+    """Samples of random strings of letters and digits."""
+    digest = F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256))
+    return spark.range(n).select(F.translate(F.base64(digest), "+/=", "").alias("value"), F.lit(True).alias("is_random"))
+
+
+def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_log_ratio: float = 20.0,
+                 made_random: int = 2000) -> DataFrame:
     """Find secrets in every whole text of ``docs``.
 
     Returns one row per row of ``docs``: ``doc_id`` and, for each kind of ``FORMS``
@@ -88,14 +99,17 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_log_rati
     ``random`` one never overlaps another kind. A null text is empty and has none.
 
     ``samples`` (``value``, ``is_random``) trains the models. Without them, what the
-    forms find in ``docs`` counts as random, and all other long strings as ordinary.
+    forms find in ``docs`` counts as random, as do ``made_random`` strings made of
+    hashes, since known secrets may all use one alphabet; all other long strings
+    of ``docs`` count as ordinary.
     """
     text = F.coalesce("text", F.lit(""))
     hits = docs.select("doc_id", *(_found(text, kind, form).alias(kind) for kind, form in (FORMS | {"random": LONG_STRING}).items()))
     hits = stage(hits.withColumn("random", outside(F.col("random"), F.concat(*FORMS))), "secrets")
     if samples is None:
         known = hits.select(F.explode(F.concat(*FORMS)["value"]).alias("value"), F.lit(True).alias("is_random"))
-        samples = known.unionByName(hits.select(F.explode("random.value").alias("value"), F.lit(False).alias("is_random")))
+        other = hits.select(F.explode("random.value").alias("value"), F.lit(False).alias("is_random"))
+        samples = known.unionByName(_hashes(docs.sparkSession, made_random)).unionByName(other)
     weights = learn(samples)
     return hits.withColumn("random", F.filter("random", lambda m: log_ratio(m["value"], weights) >= min_log_ratio))
 

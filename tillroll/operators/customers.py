@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.literals import wall_clock
 from tillroll.operators.reconcile import with_position
-from tillroll.operators.sequences import with_next
+from tillroll.operators.sales import receipt_spend
+from tillroll.operators.sequences import with_next, with_run
+from tillroll.schema import MONEY_SUM
 from tillroll.session import stage
 
 MICROSECONDS_PER_DAY = 86_400_000_000.0
@@ -87,3 +92,62 @@ def move_receipts(customer_order: DataFrame, moved: DataFrame) -> DataFrame:
     owner = moved.select(F.col("person_id").alias("customer_id"), "survivor")
     return (customer_order.join(owner, "customer_id", "left")
             .withColumn("customer_id", F.coalesce("survivor", "customer_id")).select(*customer_order.columns))
+
+
+def shopping_trips(customer_order: DataFrame, order_details: DataFrame, gap_hours: int = 2) -> DataFrame:
+    """Receipts of a customer less than ``gap_hours`` apart as one trip, at whatever markets.
+
+    Per trip: ``customer_id``, ``trip_start`` and ``trip_end`` (its first and last
+    receipt), ``receipts``, ``markets`` and exact ``spend``. A customer with very many
+    receipts is spread over many tasks.
+    """
+    visits = customer_order.where(F.col("customer_id").isNotNull()).join(
+        receipt_spend(order_details).withColumnRenamed("customer_order_id", "id"), "id", "left")
+    visits = visits.select("customer_id", "operation_time", "market_id", "spend")
+
+    def new_trip(before: Callable[[str], Column]) -> Column:
+        parted = F.col("operation_time") >= before("operation_time") + F.make_dt_interval(hours=F.lit(gap_hours))
+        return F.coalesce((F.col("customer_id") != before("customer_id")) | parted, F.lit(True))
+
+    return (with_run(visits, ["customer_id", "operation_time"], new_trip, "trip").groupBy("customer_id", "trip")
+            .agg(F.min("operation_time").alias("trip_start"), F.max("operation_time").alias("trip_end"),
+                 F.count(F.lit(1)).alias("receipts"), F.size(F.collect_set("market_id")).cast("long").alias("markets"),
+                 F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY_SUM).alias("spend"))
+            .drop("trip"))
+
+
+def daily_customer_summaries(customer_order: DataFrame, precision: int = 14) -> DataFrame:
+    """Per market and day with receipts: a sketch of the identified customers, which can be merged with others.
+
+    A sketch takes 2 ** ``precision`` bytes at most, whatever the number of
+    customers; 14 gives a standard error below 1 %.
+    """
+    return (customer_order.groupBy("market_id", F.col("operation_time").cast("date").alias("day"))
+            .agg(F.hll_sketch_agg("customer_id", precision).alias("customers")))
+
+
+def active_customers(summaries: DataFrame, first_day: object, last_day: object) -> DataFrame:
+    """Estimate the different customers of a period, both days included, from daily summaries alone.
+
+    One row per market with receipts in the period, and one with a null ``market_id`` for all markets together.
+    """
+    period = summaries.where(F.col("day").between(wall_clock(first_day, "date"), wall_clock(last_day, "date")))
+    return (period.cube("market_id").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"))
+            .select("market_id", "active_customers"))
+
+
+def active_customers_trend(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """For every day from the first to the last of ``summaries``: the different customers of the last ``days`` days.
+
+    One row per market and day, and one per day with a null ``market_id`` for all
+    markets together. The work depends on the number of markets and days only.
+    """
+    chain = summaries.groupBy("day").agg(F.hll_union_agg("customers").alias("customers"))
+    known = summaries.unionByName(chain.withColumn("market_id", F.lit(None).cast("bigint")))
+    span = summaries.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    markets = F.broadcast(known.select("market_id").distinct())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(markets)
+    daily = calendar.alias("c").join(known.alias("k"), F.expr("c.day = k.day AND c.market_id <=> k.market_id"), "left")
+    recent = Window.partitionBy("c.market_id").orderBy(F.unix_date("c.day")).rangeBetween(1 - days, 0)
+    merged = daily.select("c.market_id", "c.day", F.hll_union_agg("customers").over(recent).alias("customers"))
+    return merged.select("market_id", "day", F.coalesce(F.hll_sketch_estimate("customers"), F.lit(0)).alias("active_customers"))

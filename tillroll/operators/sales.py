@@ -10,6 +10,7 @@ applies before the shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -228,3 +229,26 @@ def products_bought_together(customer_order: DataFrame, order_details: DataFrame
     return (top.join(held, "product_id").join(companions, "companion_id")
             .select("product_id", "rank", "companion_id", "baskets", confidence.alias("confidence"),
                     (confidence * F.lit(total) / F.col("companion_held")).alias("lift")))
+
+
+def frequent_product_sets(customer_order: DataFrame, order_details: DataFrame, min_baskets: int = 20,
+                          min_products: int = 3) -> DataFrame:
+    """All sets of at least ``min_products`` products that ``min_baskets`` receipts or more hold completely.
+
+    Returns ``products`` in ascending order and ``baskets``. Receipts are grown into
+    frequent-pattern trees by Spark's parallel FP-growth: each task takes the
+    products it is responsible for, and sets that are too rare are never formed.
+    The products frequent by themselves are listed on the Spark driver.
+    """
+    lines = order_details.where(F.col("product_id").isNotNull()).select(F.col("customer_order_id").alias("order_id"), "product_id")
+    # A product that is rare by itself is in no frequent set, so long receipts shrink before they are gathered.
+    held = lines.join(_receipt_ids(customer_order), "order_id", "left_semi").distinct()
+    held = stage(held, "held-products")
+    often = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets).select("product_id")
+    baskets = held.join(often, "product_id").groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+    baskets = stage(baskets.where(F.size("items") >= min_products).select("items"), "frequent-baskets")
+    # the least share that asks for ``min_baskets``; half a basket less keeps rounding from asking for one more
+    share = min(1.0, (min_baskets - 0.5) / max(baskets.count(), 1))
+    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
+    return (found.where((F.size("items") >= min_products) & (F.col("freq") >= min_baskets))
+            .select(F.array_sort("items").alias("products"), F.col("freq").alias("baskets")))

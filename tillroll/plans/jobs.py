@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.literals import wall_clock
 from tillroll.functions.money import above_mean, population_mean
 from tillroll.functions.patterns import ilike_no_escape
-from tillroll.operators import audits, catalogue, changes, customers, membership, merge, reconcile, sales
+from tillroll.operators import audits, catalogue, changes, customers, membership, merge, people, reconcile, sales
 from tillroll.plans import reports
 from tillroll.schema import CATEGORY_TABLES, FOREIGN_KEYS, MONEY_SUM, PRIMARY_KEYS, TABLES
 from tillroll.session import new_folder
@@ -541,3 +541,27 @@ def sales_above_list_price(spark: SparkSession, tables_dir: str, out_dir: str |
     excess = (F.col("price_with_discount") - F.col("list_price")) * F.col("product_amount")
     return lines.groupBy("market_id").agg(F.count(F.lit(1)).alias("lines"),
                                           F.sum(excess).cast(MONEY_SUM).alias("overcharge"))
+
+
+def misspelled_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who were probably registered twice, with a typing error in surname, first name or birth date."""
+    return people.misspelled_duplicates(*_t(spark, tables_dir, "person"))
+
+
+def shopping_trips(spark: SparkSession, tables_dir: str, gap_hours: int = 2) -> DataFrame:
+    """Receipts that a customer makes shortly after one another, also at different markets, as one trip each."""
+    return customers.shopping_trips(*_t(spark, tables_dir, "customer_order", "order_details"), gap_hours=gap_hours)
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str, min_baskets: int = 20) -> DataFrame:
+    """All sets of three or more products that are often bought on the same receipt."""
+    return sales.frequent_product_sets(*_t(spark, tables_dir, "customer_order", "order_details"), min_baskets=min_baskets)
+
+
+def active_customers_trend(spark: SparkSession, tables_dir: str, days: int = 28, summaries_dir: str | None = None) -> DataFrame:
+    """Day by day, about how many different customers each market and the chain had in the last ``days`` days.
+
+    The daily summaries are stored; ``operators.customers.active_customers`` answers any other period from them.
+    """
+    summaries = customers.daily_customer_summaries(*_t(spark, tables_dir, "customer_order"))
+    return customers.active_customers_trend(write_new(summaries, _out(spark, summaries_dir, "customer-summaries")), days)

@@ -57,6 +57,33 @@ def order_spend_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
     return read_latest(spark, state, ["customer_id"], ["total_expenses"], totals.schema)
 
 
+def market_revenue_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                          max_files_per_trigger: int | None = None, receipts_glob: str | None = None,
+                          lines_glob: str | None = None) -> DataFrame:
+    """Live revenue per market and day of sale, with receipts and their lines read as two streams.
+
+    Both streams meet in one aggregation by receipt, whose state keeps the market,
+    the day and the sum of the lines so far: one row per receipt, where a join of
+    the streams would keep every line for as long as its receipt might come. So a
+    line may arrive any time before or after its receipt, and those still
+    waiting for their counterpart are in the checkpoint like all others.
+    """
+    state = _state(spark, state_dir, "market-revenue")
+    receipts = stream_table(spark, tables_dir, "customer_order", max_files_per_trigger, receipts_glob)
+    lines = stream_table(spark, tables_dir, "order_details", max_files_per_trigger, lines_glob)
+    arrived = (receipts.select(F.col("id").alias("order_id"), "market_id", F.col("operation_time").cast("date").alias("sale_date"))
+               .unionByName(lines.select(F.col("customer_order_id").alias("order_id"), line_spend().alias("spend")),
+                            allowMissingColumns=True))
+    values = ["market_id", "sale_date", "spend"]
+    per_receipt = arrived.groupBy("order_id").agg(F.max("market_id").alias("market_id"), F.max("sale_date").alias("sale_date"),
+                                                  F.sum("spend").cast(MONEY_SUM).alias("spend"))
+    run_until_caught_up(per_receipt, f"{state}/checkpoint", "update", batch_writer(f"{state}/updates"))
+    known = read_latest(spark, state, ["order_id"], values, per_receipt.schema)
+    # a receipt without lines has no spend yet, and lines without a receipt have no day
+    return (known.where("sale_date IS NOT NULL AND spend IS NOT NULL").groupBy("market_id", "sale_date")
+            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("spend").cast(MONEY_SUM).alias("revenue")))
+
+
 def market_hourly_receipts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                                   max_delay_hours: int = 24, max_files_per_trigger: int | None = None,
                                   source_glob: str | None = None) -> DataFrame:

@@ -150,7 +150,8 @@ def test_packed_pieces_give_the_tokens_back(spark):
 
 def test_a_new_sequence_closes_the_fullest():
     open_ = packing.OpenSequences(10, limit=2)
-    assert [open_.place(n) for n in (7, 6, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (1, 6), (0, 7)] or open_.count <= 2
+    # The third opens when two are open already, so the one holding 7 closes, and the last finds no room.
+    assert [open_.place(n) for n in (7, 6, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (1, 6), (3, 0)]
 
 
 # Languages, toxicity
@@ -199,6 +200,24 @@ def test_pairs_of_harmless_terms_raise_the_score(spark):
     assert scores[2] > 0.5 > max(scores[0], scores[1], scores[3])
 
 
+def test_a_term_that_is_harmless_on_average_counts_beside_another(spark):
+    rng = np.random.default_rng(5)
+    texts, labels = [], []
+    for _ in range(2000):  # "rude" is toxic only beside "group", which mostly stands alone and is no more toxic than other words
+        group = rng.random() < 0.3
+        rude = rng.random() < 0.1
+        texts.append(" ".join([*rng.choice(WORDS, 6), *["group"] * group, *["rude"] * rude]))
+        labels.append(int(group and rude) if rude or group else int(rng.random() < 0.1))
+    model = toxicity.learn(docs(spark, texts), spark.createDataFrame([*enumerate(labels)], "doc_id long, label int"))
+    beside, alone = [r.score for r in toxicity.score(docs(spark, ["one rude group", "one rude two"]), model).orderBy("doc_id").collect()]
+    assert beside > 0.7 and alone < 0.3
+
+
+def test_short_texts_need_a_lead_of_two_bytes():
+    assert [language.decide({"a": 40, "b": second}, 0.002, 2)[2] for second in (40, 41, 42)] == [True, True, False]
+    assert language.decide({"a": 5000, "b": 5009}, 0.002, 2)[2] and not language.decide({"a": 40}, 0.002, 2)[2]
+
+
 # Personal data
 
 def found_spans(spark, texts, **options):

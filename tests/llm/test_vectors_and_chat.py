@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tillroll.llm import chat, neighbours, queries, topk
@@ -62,6 +63,33 @@ def test_neighbours_find_nine_of_ten_in_large_tables(spark):
     assert len(found) == 60 and hits >= 0.9 * 600
 
 
+def test_clustered_vectors_need_a_small_share():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 24))
+    vectors = centres[rng.integers(0, 40, 4000)] + rng.normal(0, 0.2, (4000, 24))
+    forest = [neighbours.grow_tree(vectors, 50, rng) for _ in range(4)]
+    share = neighbours.share_to_open(forest, vectors, 10, 0.95)
+    assert share < 0.3
+    filled = [np.bincount(tree.leaf_of(vectors), minlength=tree.leaves) for tree in forest]
+    hits = 0
+    for q in range(200, 300):
+        opened = set(neighbours.leaves_to_search(forest, vectors[q], filled, share * 4000))
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += sum(any((t, int(tree.leaf_of(vectors[[i]])[0])) in opened for t, tree in enumerate(forest)) for i in np.argsort(-scores)[:10])
+    assert hits >= 900
+
+
+@pytest.mark.parametrize("search", [topk.exact_top_k, neighbours.nearest_neighbours])
+def test_repeated_rows_and_other_columns_change_nothing(spark, search):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=3).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows, VECTORS)
+    more = spark.createDataFrame([*rows, *rows[:20], *rows[:20]], VECTORS).withColumns(
+        {name: F.lit("own") for name in ("vector", "own", "rank", "score", "tree", "row_block")})
+    assert_same_rows([tuple(r) for r in search(more, more, k=5).collect()], [tuple(r) for r in search(table, table, k=5).collect()])
+
+
 def test_neighbours_in_small_tables_are_exact(spark):
     rows = [(i, [float(i % 3), 1.0, float(i)]) for i in range(6)]
     table = spark.createDataFrame(rows, VECTORS)
@@ -86,6 +114,27 @@ def test_marks_in_texts_read_back(text):
     assert [chat.unescape(formatted[a:b]) for a, b in spans] == [text]
 
 
+def test_every_answer_stands_behind_its_question(spark):
+    rng = np.random.default_rng(7)
+    turns = [(c, i, "user" if i % 2 == 0 else "assistant", f"{c}-{i} " + "word " * int(10 ** rng.uniform(1, 3.5)))
+             for c in range(12) for i in range(30)]
+    texts = {c: [text for conv, _, _, text in turns if conv == c] for c in range(12)}
+    windows = chat.format_windows(spark.createDataFrame(turns, TURNS)).collect()
+    new = defaultdict(list)
+    for r in sorted(windows, key=lambda r: (r.conv_id, r.window)):
+        shown = [text for _, text in chat.read_turns(r.text)]
+        first = texts[r.conv_id].index(shown[r.n_context])
+        assert first == 0 or shown[r.n_context - 1] == texts[r.conv_id][first - 1]
+        new[r.conv_id] += shown[r.n_context:]
+    assert new == texts and len(windows) > 60
+
+
+def test_the_end_of_text_mark_is_text_like_any_other(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a<|endoftext|>"), (1, 1, "assistant", "<|endoftext|>")], TURNS)
+    found = chat.digests(chat.format_windows(turns.withColumns({n: F.lit("own") for n in ("start", "tokens", "window", "place")}))).first()
+    assert (found.n_turns, found.loss_chars) == (2, 13)
+
+
 def test_windows_repeat_context_and_learn_each_answer_once(spark):
     long = [(1, 0, "system", "Be brief.")] + [(1, i, "user" if i % 2 else "assistant", f"turn {i} " + "word " * (i % 40))
                                               for i in range(1, 400)]

@@ -6,7 +6,8 @@ so marks and texts can always be told apart and texts read back unchanged.
 
 Conversations are cut at turns by running sums of their tokens: a turn belongs
 to the window in which it begins. Every later window repeats the system turn
-and the last turns before it. Only the assistant turns that are new in a window
+and the last turns before it, the very last one always, so that an answer never
+stands without its question. Only the assistant turns that are new in a window
 are under its loss mask, so each is learned once.
 """
 
@@ -55,7 +56,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def _with_start(turns: DataFrame) -> DataFrame:
-    """Add ``start``, the tokens of the conversation before each turn.
+    """Add ``start`` and ``end``, the tokens of the conversation before each turn and up to its end.
 
     Rows are dealt out by ranges of conversation and turn, so one endless
     conversation spreads over many tasks: each sums its own rows, and the sums
@@ -73,7 +74,7 @@ def _with_start(turns: DataFrame) -> DataFrame:
     summed = dealt.withColumn("start", F.sum("tokens").over(own) - F.col("tokens")).withColumn("place", F.count("*").over(own))
     return (summed.join(sums, summed.conv_id.eqNullSafe(sums._conv) & (summed.part == sums._part))
             .select("conv_id", "role", "text", (F.col("start") + F.col("_tokens")).alias("start"),
-                    (F.col("place") + F.col("_rows")).alias("place")))
+                    (F.col("start") + F.col("_tokens") + F.col("tokens")).alias("end"), (F.col("place") + F.col("_rows")).alias("place")))
 
 
 def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, ranks_path: str | None = None) -> DataFrame:
@@ -82,12 +83,14 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, ran
     Returns ``conv_id``, ``window`` (rising), ``text``, ``n_context`` (the turns
     at the start that are repeated) and ``loss_spans`` (start and end characters
     of the texts to learn, still escaped). New turns begin within ``budget // 2``
-    tokens, and turns that begin within ``history`` tokens before are repeated.
-    A turn is never cut: a window keeps to ``budget`` unless the system turn and
-    its own last turn fill the rest, and a longer turn makes it longer.
+    tokens. Turns that begin within ``history`` tokens before are repeated, and so
+    is the turn right before the first new one, however long. A turn is never cut:
+    a window keeps to ``budget`` unless the system turn, that turn and its own
+    last turn fill the rest, and longer turns make it longer.
 
     Null roles and texts are empty. Turns of equal number are ordered by role
-    and text, nulls first. Rows without a conversation form one.
+    and text, nulls first. Rows without a conversation form one. Other columns
+    are passed over.
     """
     ranks = turns.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     kind, number = (turns.schema[c].dataType.simpleString() for c in ("conv_id", "turn"))
@@ -95,16 +98,19 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, ran
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks.value).encode_to_numpy
         for batch in batches:
-            tokens = [len(encode(text)) + MARK_TOKENS for text in batch.column("text").to_pylist()]
+            tokens = [len(encode(text, allowed_special="all")) + MARK_TOKENS for text in batch.column("text").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(tokens, pa.int64())], [*batch.schema.names, "tokens"])
 
     plain = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    placed = _with_start(plain.mapInArrow(counted, f"conv_id {kind}, turn {number}, role string, text string, tokens long"))
+    # stored, as dealing rows into ranges reads them twice
+    placed = _with_start(stage(plain.mapInArrow(counted, f"conv_id {kind}, turn {number}, role string, text string, tokens long"), "turn-tokens"))
     stride = budget // 2
     window = F.floor(F.col("start") / stride)
-    repeated = (window + 1) * stride - F.col("start") <= history
-    windows = F.when(repeated, F.array(window, window + 1)).otherwise(F.array(window))
-    shown = placed.select("conv_id", "place", "role", "text", F.posexplode(windows).alias("again", "window"))
+    window_of_next = F.floor(F.col("end") / stride)
+    repeated = F.when((window + 1) * stride - F.col("start") <= history, window + 1)
+    windows = F.array_distinct(F.array_compact(F.array(window, window_of_next, repeated)))
+    shown = (placed.select("conv_id", "place", "role", "text", F.posexplode(windows).alias("again", "window"))
+             .withColumn("again", F.least("again", F.lit(1))))
     grouped = (shown.groupBy("conv_id", "window")
                .agg(F.array_sort(F.collect_list(F.struct("place", "again", "role", "text"))).alias("turns"))
                .where(F.exists("turns", lambda t: t["again"] == 0)))

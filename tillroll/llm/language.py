@@ -73,19 +73,20 @@ def compressed_size(body: bytes, compressor: zstd.ZstdCompressor) -> int:
     return sum(len(compressor.compress(view[at:at + BLOCK_BYTES])) for at in range(0, len(view), BLOCK_BYTES))
 
 
-def decide(sizes: dict[str, int], min_margin: float) -> tuple[str, float, bool]:
+def decide(sizes: dict[str, int], min_margin: float, min_bytes: int) -> tuple[str, float, bool]:
     """Language, confidence and rejection from the compressed sizes in bytes; ties go to the first language by name."""
     best = min(sizes, key=lambda lang: (sizes[lang], lang))
     second = min((n for lang, n in sizes.items() if lang != best), default=math.inf)
     confidence = 1 / sum(math.exp((sizes[best] - n) / 2) for n in sizes.values())
-    return best, confidence, second - sizes[best] < min_margin * sizes[best]
+    return best, confidence, second - sizes[best] < max(min_bytes, min_margin * sizes[best])
 
 
-def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.002) -> DataFrame:
+def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.002, min_bytes: int = 2) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to ``docs``, replacing columns of those names.
 
     Whole texts are compressed. A text is rejected if the second-best language
-    is less than ``min_margin`` of the compressed size behind. A text that is null or has
+    is less than ``min_margin`` of the compressed size behind, or less than
+    ``min_bytes``, which decides for short texts. A text that is null or has
     no letters gets ``und``, score 0 and is rejected, as does every text when
     ``samples`` is empty.
     """
@@ -104,7 +105,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0
                     found.append((UNKNOWN, 0.0, True))
                     continue
                 body = letters(text)
-                found.append(decide({lang: compressed_size(body, c) for lang, c in compressors.items()}, min_margin))
+                found.append(decide({lang: compressed_size(body, c) for lang, c in compressors.items()}, min_margin, min_bytes))
             langs, scores, rejected = zip(*found) if found else ((),) * 3
             yield pa.record_batch([*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                                    pa.array(rejected, pa.bool_())], schema.names)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import aside, restored
 from tillroll.session import stage
 
 HASH_BITS = 63
@@ -110,6 +111,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: in
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed documents themselves: each row of ``docs`` as many times as the mix takes it."""
-    taken = mix(docs, **options).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """The mixed documents themselves: each row of ``docs``, all its columns unchanged, as many times as the mix takes it."""
+    taken = mix(aside(docs), **options).where("copies > 0")
+    return restored(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)

@@ -2,14 +2,16 @@
 
 Each tree halves space again and again by the direction between two random
 centres. A query walks down all trees at once: one priority queue holds the
-branches not taken in any of them, and the one whose border is closest is
-opened next, until enough rows are in the leaves reached. The rows of these leaves
-are then compared with the query on their original vectors.
+branches not taken in any of them, and the one with the smallest sum of squared
+distances to the borders crossed is opened next, until enough rows are in the
+leaves reached. The rows of these leaves are then compared with the query on
+their original vectors. How many rows are enough is measured on a sample.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,13 +95,32 @@ def leaves_to_search(forest: list[Tree], query: np.ndarray, filled: list[np.ndar
         while node >= 0:
             side = sides[t][node]
             near, far = forest[t].children[node][::-1 if side > 0 else 1]
-            heapq.heappush(queue, (max(distance, abs(side)), t, int(far)))
+            heapq.heappush(queue, (distance + float(side) ** 2, t, int(far)))
             node = near
         reached.append((t, -1 - int(node)))
         rows += filled[t][-1 - node]
     return reached
 
 
+def share_to_open(forest: list[Tree], points: np.ndarray, k: int, recall: float, queries: int = 100) -> float:
+    """The rows that a query must open to find ``recall`` of its ``k`` nearest, as a share of the table.
+
+    Measured by searching ``points`` for their first ``queries`` rows. Rows count once for each tree.
+    """
+    scores = points[:queries] @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    leaf = [tree.leaf_of(points) for tree in forest]
+    filled = [np.bincount(at, minlength=tree.leaves) for at, tree in zip(leaf, forest)]
+    needed = []
+    for query, near in zip(points, np.argsort(-scores, axis=1)[:, :k]):
+        opened, rows = {}, 0
+        for t, at in leaves_to_search(forest, query, filled, math.inf):
+            rows += filled[t][at]
+            opened[t, at] = rows
+        needed += [min(opened[t, int(at[row])] for t, at in enumerate(leaf)) for row in near]
+    return float(np.quantile(needed, recall, method="higher")) / len(points)
+
+
 def _nearest(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The k best rows of one part of a leaf for each query, scored in double precision."""
     found_q, found_v, found_s = [], [], []
@@ -127,8 +148,8 @@ def _each_of(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, search_share: float = 1.25,
-                       sample_rows: int = 20_000, leaves: int = 64, part_rows: int = 8192) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 8, recall: float = 0.95,
+                       sample_rows: int = 20_000, leaves: int = 128, part_rows: int = 8192) -> DataFrame:
     """Find about the ``k`` rows of ``vectors`` with the largest inner product for every row of ``queries``.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
@@ -136,18 +157,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     equal scores go to the smaller ``vec_id``. A query never finds rows with its
     own id. Rows with a null id, and vectors that are null, zero or hold null or
     non-finite components, take no part; shorter vectors count as ending in zeros.
-
-    Each tree has about ``leaves`` leaves, fewer for small tables. The trees are fitted on at most ``sample_rows`` rows with the lowest hashes;
-    all rows are in the index. A query opens leaves until they hold
-    ``search_share`` times the rows of the table, counting a row once for each
-    tree. Vectors without clusters need a large share for a high recall;
-    clustered ones need little. Of rows with equal vectors only the ``k + 1``
-    with the smallest ids can be among the nearest, so only these are indexed.
+    Repeated rows count once: of rows with one id, the smallest vector. Other
+    columns are passed over.
+
+    Each tree has about ``leaves`` leaves, fewer for small tables. The trees are
+    fitted on at most ``sample_rows`` rows with the lowest hashes; all rows are in
+    the index. A query opens leaves until they hold the share of the table that
+    finds ``recall`` of the nearest rows within the sample: little where vectors
+    form clusters, and more than half where they don't. Of rows with equal vectors
+    only the ``k + 1`` with the smallest ids can be among the nearest, so only
+    these are indexed.
     """
     def good(table: DataFrame) -> DataFrame:
         whole = F.transform("embedding", lambda x: x.cast("double")).alias("vector")
         fit = F.col("vec_id").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
-        return table.where(fit).select("vec_id", whole)
+        return table.where(fit).select("vec_id", whole).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     copies = Window.partitionBy("vector").orderBy("vec_id")
     rows = stage(good(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
@@ -157,6 +181,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     points, rng = matrix(sample["vector"], columns, np.float64), np.random.default_rng(0)
     in_sample = max(16, len(points) // leaves)
     forest = [grow_tree(points, in_sample, rng) for _ in range(trees)] if len(points) else []
+    # the k nearest in the table are about this many in the sample
+    sampled_k = math.ceil(k * len(points) / max(total, 1))
+    share = share_to_open(forest, points, sampled_k, recall) if forest else 0.0
     shared = rows.sparkSession.sparkContext.broadcast(forest)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +197,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
     filled = [np.zeros(tree.leaves, int) for tree in forest]
     for tree, leaf, n in index.groupBy("tree", "leaf").count().collect():  # leaves are bounded by the sample
         filled[tree][leaf] = n
-    wanted = max(search_share * total, 100 * k)
+    # a row may be in the leaves of all trees, so fewer could leave a query without k rows
+    wanted = max(share * total, trees * (k + 1))
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

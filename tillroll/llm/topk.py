@@ -113,7 +113,7 @@ def _each_of(blocks: int) -> Column:
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, block_rows: int = 16384,
-                block_queries: int = 256) -> DataFrame:
+                block_queries: int = 2048) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest integer inner product for every row of ``queries``.
 
     Both tables have ``vec_id`` and ``embedding``. Components count as
@@ -121,7 +121,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     ``score``; equal scores go to the smaller ``vec_id``. A query never finds
     rows with its own id. Rows with a null id, and vectors that are null or hold
     null or non-finite components, take no part; a shorter vector counts as
-    ending in zeros. Scores are exact while they fit in 64 bits.
+    ending in zeros. Repeated rows count once: of rows with one id, the smallest
+    vector. Other columns are passed over. Scores are exact while they fit in 64 bits.
 
     Every block of rows meets every block of queries once, and each meeting is
     a task's unit of work with at most ``block_rows`` and ``block_queries`` rows
@@ -132,7 +133,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     def dealt(table: DataFrame, per_block: int) -> tuple[DataFrame, int]:
         good = table.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
         blocks = -(-good.count() // per_block) or 1
-        return good.select("vec_id", whole.alias("vector"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("own")), blocks
+        once = good.groupBy("vec_id").agg(F.min(whole).alias("vector"))
+        return once.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks
 
     rows, row_blocks = dealt(vectors, block_rows)
     asked, query_blocks = dealt(queries, block_queries)

@@ -47,8 +47,11 @@ class FactorizationMachine:
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
         """The probability of label 1 for texts given by the positions of their chosen terms."""
         row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        at = np.concatenate([np.array([], int), *rows])
-        return 1 / (1 + np.exp(-np.clip(self._sum(row, at, len(rows))[0], -30, 30)))
+        return self.chances(row, np.concatenate([np.array([], int), *rows]), len(rows))
+
+    def chances(self, row: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+        """The same for ``n`` texts given by the text and the position of each term."""
+        return 1 / (1 + np.exp(-np.clip(self._sum(row, at, n)[0], -30, 30)))
 
     def _sum(self, row: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         sums = np.stack([np.bincount(row, column, n) for column in self.vectors[at].T], axis=1)
@@ -85,40 +88,75 @@ def fit(chosen: np.ndarray, rows: list[np.ndarray], labels: np.ndarray, factors:
     return model
 
 
-def _choose_terms(labelled: DataFrame, most: int, least_docs: int) -> np.ndarray:
-    """The terms whose share of toxic texts is furthest from chance, counted over all labelled texts."""
+def _places(found: pa.ListArray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen terms in lists of terms: the number of the list and the position in ``chosen`` of each."""
+    row = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+    values = found.flatten().to_numpy()
+    known = np.isin(values, chosen)
+    return row[known], np.searchsorted(chosen, values[known])
+
+
+def _unexplained(labelled: DataFrame, model: FactorizationMachine, rows: list[np.ndarray], marks: np.ndarray, most: int,
+                 least_docs: int) -> np.ndarray:
+    """The terms whose texts are toxic furthest more or less often than ``model``, fitted on ``rows`` and ``marks``, expects.
+
+    Only texts to which the model gives at least the mean chance count: those
+    that hold a term linked to toxicity, or all texts if it knows no terms yet.
+    """
+    chances = model.score(rows)
+    least = chances.mean() - 1e-9
+    counts = chances >= least
+    n, shift = int(counts.sum()), marks[counts].mean() - chances[counts].mean()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One table of counts for each task; the sums over tasks are Spark's.
-        docs, toxic = np.zeros(1 << TERM_BITS, np.int64), np.zeros(1 << TERM_BITS, np.int64)
+        # One table of sums for each task; the sums over tasks are Spark's.
+        size = 1 << TERM_BITS
+        docs, excess, spread = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
         for batch in batches:
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                found = np.fromiter(terms(text), np.int64)
-                docs[found] += 1
-                toxic[found] += label
+            found = batch.column("terms")
+            chance = model.chances(*_places(found, model.chosen), len(found))
+            row, term = _places(found, np.arange(size))
+            row, term = row[chance[row] >= least], term[chance[row] >= least]
+            chance = np.clip(chance + shift, 0, 1)
+            docs += np.bincount(term, minlength=size)
+            excess += np.bincount(term, (batch.column("label").to_numpy() - chance)[row], size)
+            spread += np.bincount(term, (chance * (1 - chance))[row], size)
         seen = np.flatnonzero(docs)
-        yield pa.record_batch([pa.array(seen), pa.array(docs[seen]), pa.array(toxic[seen])], ["term", "docs", "toxic"])
+        yield pa.record_batch([pa.array(c) for c in (seen, docs[seen], excess[seen], spread[seen])], ["term", "docs", "excess", "spread"])
 
-    n, positive = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < positive < n:
-        return np.array([], int)
-    share = positive / n
-    counts = labelled.mapInArrow(counted, "term long, docs long, toxic long").groupBy("term").agg(
-        F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic")).where((F.col("docs") >= least_docs) & (F.col("docs") < n))
-    spread = F.sqrt(F.col("docs") * share * (1 - share) * (1 - F.col("docs") / n))
-    surprise = F.abs(F.col("toxic") - F.col("docs") * share) / spread
-    best = counts.withColumn("surprise", surprise).where("surprise >= 4").orderBy(F.desc("surprise"), "term").limit(most)
-    return np.sort(np.array([r.term for r in best.select("term").collect()], int))
+    sums = labelled.mapInArrow(counted, "term long, docs long, excess double, spread double").groupBy("term").agg(
+        *(F.sum(c).alias(c) for c in ("docs", "excess", "spread")))
+    surprise = F.round(F.abs("excess") / F.sqrt(F.col("spread") * (1 - F.col("docs") / n)), 6)  # sums differ in their last digits
+    best = (sums.where((F.col("docs") >= least_docs) & (F.col("docs") < n) & (F.col("spread") > 0))
+            .withColumn("surprise", surprise).where("surprise >= 4").orderBy(F.desc("surprise"), "term").limit(most))
+    return np.array([r.term for r in best.select("term").collect()], int)
 
 
-def _positions(text: str | None, chosen: np.ndarray, known: frozenset[int]) -> np.ndarray:
-    return np.searchsorted(chosen, sorted(terms(text) & known))
+def _examples(labelled: DataFrame, chosen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The positions of the chosen terms in each labelled text, and the labels, in an order that reruns share."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, at = _places(batch.column("terms"), chosen)
+            ends = np.cumsum(np.bincount(row, minlength=len(batch)))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(at, pa.int64()))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), lists], ["doc_id", "label", "at"])
+
+    kind = labelled.schema["doc_id"].dataType.simpleString()
+    found = labelled.mapInArrow(placed, f"doc_id {kind}, label long, at array<long>").toArrow()
+    rows = sorted(zip(*(column.to_pylist() for column in found.columns)))
+    return [np.array(at, int) for _, _, at in rows], np.array([label for _, label, _ in rows], float)
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, most_terms: int = 2000,
           least_docs: int = 3) -> FactorizationMachine:
     """Learn from the ``text`` of documents and the ``label`` (0 or 1) given to their ``doc_id``.
 
+    Terms are chosen in two passes of up to ``most_terms`` each: first those whose
+    texts are toxic more or less often than others, then those that make a
+    difference beside the first ones. So words count that are harmless on average
+    but not beside a certain other one.
+
     At most ``sample_rows`` labels are used, those with the lowest hashes; other
     values of ``label`` are passed over. As the sample is bounded it is sent to
     every executor, and the texts stay where they are. Only the chosen terms of
@@ -126,19 +164,27 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, most_te
     """
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("long").alias("label"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
-    labelled = stage(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label"), "labelled")
-    chosen = _choose_terms(labelled, most_terms, least_docs)
-    known = frozenset(chosen.tolist())
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = [_positions(text, chosen, known) for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(at, pa.list_(pa.int64())), batch.column("label")],
-                                  ["doc_id", "at", "label"])
+            found = pa.array([sorted(terms(text.as_py())) for text in batch.column("text")], pa.list_(pa.int32()))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), found], ["doc_id", "label", "terms"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = labelled.mapInArrow(found, f"doc_id {kind}, at array<long>, label long").orderBy("doc_id", "label", "at").toArrow()
-    return fit(chosen, [np.array(r, int) for r in rows["at"].to_pylist()], rows["label"].to_numpy().astype(float))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
+    labelled = stage(texts.mapInArrow(read, f"doc_id {kind}, label long, terms array<int>"), "labelled")
+    chosen = np.array([], int)
+    for _ in range(2):
+        rows, marks = _examples(labelled, chosen)
+        model = fit(chosen, rows, marks)
+        if not 0 < marks.sum() < len(marks):
+            return model
+        chosen = np.union1d(chosen, _unexplained(labelled, model, rows, marks, most_terms, least_docs))
+    return fit(chosen, *_examples(labelled, chosen))
+
+
+def _positions(text: str | None, chosen: np.ndarray, known: frozenset[int]) -> np.ndarray:
+    return np.searchsorted(chosen, sorted(terms(text) & known))
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

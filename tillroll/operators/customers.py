@@ -94,6 +94,25 @@ def move_receipts(customer_order: DataFrame, moved: DataFrame) -> DataFrame:
             .withColumn("customer_id", F.coalesce("survivor", "customer_id")).select(*customer_order.columns))
 
 
+def inactive_accounts(customer_account: DataFrame, customer_order: DataFrame, cutoff: object) -> DataFrame:
+    """``person_id`` of the accounts registered before ``cutoff`` without a receipt since, each once.
+
+    An account whose time of registration is unknown does not count as inactive.
+    """
+    since = wall_clock(cutoff, "timestamp_ntz")
+    active = customer_order.where(F.col("operation_time") >= since).select(F.col("customer_id").alias("person_id"))
+    return (customer_account.where(F.col("person_id").isNotNull()).groupBy("person_id")
+            .agg(F.max("registered_at").alias("registered_at")).where(F.col("registered_at") < since)
+            .select("person_id").join(active, "person_id", "left_anti"))
+
+
+def anonymise_receipts(customer_order: DataFrame, forgotten: DataFrame) -> DataFrame:
+    """The receipts, those of the ``forgotten`` people (``person_id``, each once) without their customer."""
+    gone = forgotten.select(F.col("person_id").alias("customer_id"), F.lit(True).alias("_gone"))
+    return (customer_order.join(gone, "customer_id", "left")
+            .withColumn("customer_id", F.when(F.col("_gone").isNull(), F.col("customer_id"))).select(*customer_order.columns))
+
+
 def shopping_trips(customer_order: DataFrame, order_details: DataFrame, gap_hours: int = 2) -> DataFrame:
     """Receipts of a customer less than ``gap_hours`` apart as one trip, at whatever markets.
 

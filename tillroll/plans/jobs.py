@@ -19,10 +19,22 @@ from pyspark.sql import functions as F
 from tillroll.functions.literals import wall_clock
 from tillroll.functions.money import above_mean, population_mean
 from tillroll.functions.patterns import ilike_no_escape
-from tillroll.operators import audits, catalogue, changes, customers, membership, merge, people, reconcile, sales
+from tillroll.operators import (
+    audits,
+    campaigns,
+    catalogue,
+    changes,
+    customers,
+    forecasts,
+    membership,
+    merge,
+    people,
+    reconcile,
+    sales,
+)
 from tillroll.plans import reports
 from tillroll.schema import CATEGORY_TABLES, FOREIGN_KEYS, MONEY_SUM, PRIMARY_KEYS, TABLES
-from tillroll.session import new_folder
+from tillroll.session import new_folder, stage
 from tillroll.sources import tables as src
 from tillroll.sources.tables import read_table, table_path, write_new
 
@@ -565,3 +577,44 @@ def active_customers_trend(spark: SparkSession, tables_dir: str, days: int = 28,
     """
     summaries = customers.daily_customer_summaries(*_t(spark, tables_dir, "customer_order"))
     return customers.active_customers_trend(write_new(summaries, _out(spark, summaries_dir, "customer-summaries")), days)
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on how recently, how often and for how much they buy."""
+    return campaigns.customer_value_scores(*_t(spark, tables_dir, "customer_order", "order_details"))
+
+
+def personal_offers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` products for each card holder: never bought by them, but often bought with what they buy."""
+    product, account, order, details = _t(spark, tables_dir, "product", "customer_account", "customer_order", "order_details")
+    companions = stage(sales.products_bought_together(order, details), "companions")
+    return campaigns.personal_offers(companions, product, account, order, details, k)
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """For every price change in the catalogue, the units sold in the ``days`` days before and after it."""
+    product, feed, order, details = _t(spark, tables_dir, "product", "product_change", "customer_order", "order_details")
+    history = stage(catalogue.price_history(product, feed), "price-history")
+    return catalogue.price_change_effect(history, order, details, days)
+
+
+def forget_inactive_customers(spark: SparkSession, tables_dir: str, cutoff: object = dt.datetime(2021, 1, 1),
+                              out_dir: str | None = None) -> DataFrame:
+    """Erase people whose account is older than ``cutoff`` and unused since; return all receipts, theirs as anonymous ones.
+
+    The remaining people and accounts and the receipts are stored as tables of
+    ``out_dir``. Running the job on its own result changes nothing.
+    """
+    person, account, order = _t(spark, tables_dir, "person", "customer_account", "customer_order")
+    target = _out(spark, out_dir, "remaining-customers")
+    forgotten = stage(customers.inactive_accounts(account, order, cutoff), "inactive-accounts")
+    write_new(membership.delete_in_set(person, "id", forgotten, "person_id"), table_path(target, "person"))
+    write_new(membership.delete_in_set(account, "person_id", forgotten, "person_id"), table_path(target, "customer_account"))
+    return write_new(customers.anonymise_receipts(order, forgotten), table_path(target, "customer_order"))
+
+
+def weekly_demand_forecast(spark: SparkSession, tables_dir: str, start: object = dt.datetime(2022, 12, 5)) -> DataFrame:
+    """Units of each product category that every market will probably sell in each of the four weeks from ``start``."""
+    category, product_category = [read_table(spark, tables_dir, name, CATEGORY_TABLES[name]) for name in ("category", "product_category")]
+    market, order, details = _t(spark, tables_dir, "market", "customer_order", "order_details")
+    return forecasts.weekly_demand_forecast(market, category, product_category, order, details, start)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tillroll.operators.merge import apply_changes
 from tillroll.plans import exports, jobs, runs
+from tillroll.session import committed, remove_folder, shared_dir
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs as streams
 
@@ -268,3 +269,17 @@ def test_load_tables_names_a_missing_table(spark, small_dir, tmp_path):
             read_table(spark, small_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(SchemaMismatch, match="table person"):
         load_tables(spark, str(tmp_path))
+
+
+def test_report_runs_leave_only_their_results(spark, small_dir, tmp_path):
+    before = committed(spark, shared_dir(spark))
+    run = runs.market_reports_run(spark, small_dir, str(tmp_path / "reports"))
+    assert run.where("error IS NOT NULL").isEmpty()
+    assert committed(spark, shared_dir(spark)) == before
+
+
+def test_only_own_folders_are_removed(spark, tmp_path):
+    (tmp_path / "kept").mkdir()
+    with pytest.raises(ValueError, match="not made by this run"):
+        remove_folder(spark, str(tmp_path / "kept"))
+    assert (tmp_path / "kept").exists()

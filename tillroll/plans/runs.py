@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.reconcile import with_position
 from tillroll.plans.reports import REPORTS
 from tillroll.schema import TABLES
-from tillroll.session import new_folder
+from tillroll.session import new_folder, passing_stages
 from tillroll.sources import sql_batch
 from tillroll.sources.tables import read_table, read_tables, register, write_new
 from tillroll.sources.typed_csv import write_typed_text
@@ -66,7 +66,8 @@ def market_reports_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     for name, (inputs, report) in REPORTS.items():
         try:
             path = f"{out_dir}/{name}"
-            write_typed_text(report(*[tables[t] for t in inputs]), path)
+            with passing_stages(spark):
+                write_typed_text(report(*[tables[t] for t in inputs]), path)
             outcomes.append((name, _stored_row_count(spark, path), None))
         except Exception as exc:  # a failing report is recorded and the batch goes on
             outcomes.append((name, None, f"{type(exc).__name__}: {exc}".splitlines()[0]))
@@ -111,7 +112,8 @@ def grade_report_results(spark: SparkSession, tables_dir: str, expected_dir: str
     outcomes = []
     for name, (inputs, report) in REPORTS.items():
         try:
-            grade = grade_report(spark, report(*[tables[t] for t in inputs]), expected_dir, name, f"{out_dir}/{name}")
+            with passing_stages(spark):
+                grade = grade_report(spark, report(*[tables[t] for t in inputs]), expected_dir, name, f"{out_dir}/{name}")
             expected_rows, actual_rows, same_names, same_types, different = grade
             passed = same_names and same_types and expected_rows == actual_rows and different == 0
             outcomes.append((name, *grade, passed))

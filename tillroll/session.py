@@ -10,9 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_given_out: set[str] = set()
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def build_session(master: str | None = None, app_name: str = "tillroll", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -62,7 +68,35 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that no earlier run has used: under the shared folder, or under ``label`` if it is a path."""
     base = label if "/" in label else f"{shared_dir(spark)}/{label}"
-    return f"{base}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}-{uuid.uuid4().hex[:12]}"
+    _given_out.add(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_folder`` has named in this process; any other path is an error."""
+    if path not in _given_out:
+        raise ValueError(f"{path} was not made by this run")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _given_out.remove(path)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving what ``stage`` has stored since entering.
+
+    For work whose result has been written elsewhere, or fetched, before the
+    block ends: DataFrames built inside cannot be read after it.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def committed(spark: SparkSession, folder: str) -> list[str]:
@@ -90,5 +124,8 @@ def stage(df, label: str = "stage"):
     stages (and task retries) start from the stored files.
     """
     path = new_folder(df.sparkSession, label)
+    made = _passing.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

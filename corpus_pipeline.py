@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import language, line_dedup, mixing, packing, simhash
 from tillroll.llm.columns import aside, restored
-from tillroll.session import stage
+from tillroll.session import committed, new_folder, passing_stages, remove_folder
 from tillroll.sources.tables import table_path
 
 
@@ -72,9 +72,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every stage to the stored documents and return the packed pieces."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+def run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply every stage to the stored documents and return the packed pieces.
+
+    A finished run leaves only its result. One that was stopped continues after its
+    last finished stage if it is called with the same ``work_dir``; new documents
+    need a new one.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
+    finished = {int(name.split("-")[1]): name for name in committed(spark, work_dir) if name.startswith("stage-")}
+    done = max(finished, default=0)
+    docs = spark.read.parquet(f"{work_dir}/{finished[done]}" if done else table_path(tables_dir, "documents"))
+    made = []
+    for number, (_, step) in list(enumerate(STAGES, 1))[done:]:
+        made.append(new_folder(spark, f"{work_dir}/stage-{number}"))
+        with passing_stages(spark):
+            step(spark, docs, tables_dir).write.mode("errorifexists").parquet(made[-1])
+        docs = spark.read.parquet(made[-1])
+    for path in made[:-1]:
+        remove_folder(spark, path)
     return docs

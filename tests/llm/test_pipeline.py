@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_documents import ODD_TEXTS, docs
+from tillroll.session import committed, shared_dir
 
 ENGLISH = ["the", "house", "which", "would", "through", "thing", "water", "bought", "their", "night"]
 GERMAN = ["der", "zeichnung", "schloss", "zwischen", "nicht", "wurde", "kirche", "sprache", "einfach", "heute"]
@@ -59,3 +60,26 @@ def test_stages_follow_one_another(spark, table, tmp_path):
     for r in pieces:
         filled[r.sequence_id] += r.length
     assert max(filled.values()) <= 2048
+
+
+def test_stopped_run_continues_and_leaves_only_its_result(spark, table, tmp_path, monkeypatch):
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    work_dir, stages, calls = str(tmp_path / "work"), corpus_pipeline.STAGES, []
+
+    def counted(step):
+        return lambda *args: calls.append(step.__name__) or step(*args)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    before = committed(spark, shared_dir(spark))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], ("stop", stopped), *stages[3:]])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), work_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, counted(step)) for name, step in stages])
+    pieces = corpus_pipeline.run(spark, str(tmp_path), work_dir)
+    assert calls == [step.__name__ for _, step in stages[2:]]
+    # the stages of the stopped run stay: the second run removes only what it has made itself
+    assert [name[:7] for name in committed(spark, work_dir)] == ["stage-1", "stage-2", "stage-5"]
+    assert committed(spark, shared_dir(spark)) == before
+    assert pieces.count() > 20

@@ -163,9 +163,11 @@ def active_customers_trend(summaries: DataFrame, days: int = 28) -> DataFrame:
     """
     chain = summaries.groupBy("day").agg(F.hll_union_agg("customers").alias("customers"))
     known = summaries.unionByName(chain.withColumn("market_id", F.lit(None).cast("bigint")))
-    span = summaries.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
-    markets = F.broadcast(known.select("market_id").distinct())
-    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(markets)
+    span = (summaries.agg(F.min("day").alias("first"), F.max("day").alias("last"), F.collect_set("market_id").alias("markets"))
+            .where("first IS NOT NULL"))
+    markets = F.array_append("markets", F.lit(None).cast("bigint"))
+    calendar = (span.select(F.explode(F.sequence("first", "last")).alias("day"), markets.alias("markets"))
+                .select("day", F.explode("markets").alias("market_id")))
     daily = calendar.alias("c").join(known.alias("k"), F.expr("c.day = k.day AND c.market_id <=> k.market_id"), "left")
     recent = Window.partitionBy("c.market_id").orderBy(F.unix_date("c.day")).rangeBetween(1 - days, 0)
     merged = daily.select("c.market_id", "c.day", F.hll_union_agg("customers").over(recent).alias("customers"))

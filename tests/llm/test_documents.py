@@ -53,6 +53,12 @@ def test_close_pairs_are_all_pairs_within_the_distance(spark, max_bits):
     assert_same_rows([tuple(r) for r in found.collect()], expected)
 
 
+def test_search_keys_are_not_broadcast(spark):
+    marks = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.close_pairs(marks)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     from tillroll.llm.components import connected_components
     chain = [(i, i + 1) for i in range(100, 180)]

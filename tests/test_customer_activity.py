@@ -85,6 +85,13 @@ def typed_wrong(a, b):
     return len(long_) == len(short) + 1 and any(long_[:i] + long_[i + 1:] == short for i in range(len(long_)))
 
 
+def test_keys_of_misspelled_names_are_not_broadcast(spark):
+    values = spark.range(100).selectExpr("concat('name', id) AS surname", "'a' AS name", "'2000-01-01' AS birth_date")
+    near = people.one_error_apart(values, ["name", "birth_date"], "surname")
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelled_people_equal_comparing_all(spark):
     rng = random.Random(3)
     born = [dt.date(1990, 1, 10), dt.date(1990, 10, 10), dt.date(1990, 1, 1), dt.date(1991, 1, 10), None]

@@ -55,7 +55,8 @@ def one_error_apart(values: DataFrame, same: list[str], field: str) -> DataFrame
     left = values.select(*same, field, F.explode(F.array_distinct(F.concat(replaced, shortened, swapped))).alias("key"))
     right = values.select(*same, F.col(field).alias("other"), F.explode(F.concat(replaced, whole)).alias("key"))
     left, right = (side.select("*", "key.place", "key.text").withColumn("ordered", F.col("key.ordered")).drop("key") for side in (left, right))
-    met = left.join(right.drop("ordered"), [*same, "place", "text"])
+    # Spark takes exploded rows for as few as the texts they come from, and would send them all to every executor.
+    met = left.join(right.drop("ordered").hint("merge"), [*same, "place", "text"])
     return met.where(F.when(F.col("ordered"), text < F.col("other")).otherwise(True)).select(*same, field, "other")
 
 
@@ -77,7 +78,7 @@ def misspelled_duplicates(person: DataFrame) -> DataFrame:
         near = one_error_apart(values, same, field)
         one = people.select("person_id", *FIELDS)
         two = people.select(F.col("person_id").alias("other_id"), *same, F.col(field).alias("other"))
-        pairs = near.join(one, FIELDS).join(two, [*same, "other"])
+        pairs = near.join(one.hint("merge"), FIELDS).join(two.hint("merge"), [*same, "other"])
         found.append(pairs.select(F.least("person_id", "other_id").alias("person_id"), F.greatest("person_id", "other_id").alias("other_id"),
                                   F.lit(field).alias("field")))
     return reduce(DataFrame.unionAll, found)

@@ -58,3 +58,8 @@ def test_lines_are_aggregated_before_meeting_receipts(spark, small_dir):
     order, details = read_table(spark, small_dir, "customer_order"), read_table(spark, small_dir, "order_details")
     text = plan_text(sales.market_monthly_sales(order, details))
     assert text.index("Join") < text.rindex("partial_sum")
+
+
+def test_frequent_sets_are_read_from_storage(spark, small_dir):
+    text = plan_text(jobs.frequent_product_sets(spark, small_dir))
+    assert "Scan parquet" in text and "ExistingRDD" not in text

@@ -10,7 +10,8 @@ applies before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -174,6 +175,18 @@ def approx_receipt_total_quantiles(customer_order: DataFrame, order_details: Dat
         "market_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+def tasks_for(rows: int, rows_per_task: int = 250_000) -> int:
+    """How many tasks share ``rows`` rows so that the memory of each stays the same, however large the table."""
+    return rows // rows_per_task + 1
+
+
+def _baskets(customer_order: DataFrame, order_details: DataFrame) -> DataFrame:
+    """The different products of each known receipt: ``order_id`` and ``product_id``."""
+    lines = order_details.where(F.col("product_id").isNotNull()).select(F.col("customer_order_id").alias("order_id"), "product_id")
+    dealt = lines.repartition(tasks_for(order_details.count()), "order_id")
+    return dealt.join(_receipt_ids(customer_order).hint("merge"), "order_id", "left_semi").distinct()
+
+
 def category_sales_cube(customer_order: DataFrame, order_details: DataFrame, product_category: DataFrame,
                         category: DataFrame) -> DataFrame:
     """Receipts, units and revenue by market, category and year, with every subtotal and the grand total.
@@ -235,20 +248,28 @@ def frequent_product_sets(customer_order: DataFrame, order_details: DataFrame, m
                           min_products: int = 3) -> DataFrame:
     """All sets of at least ``min_products`` products that ``min_baskets`` receipts or more hold completely.
 
-    Returns ``products`` in ascending order and ``baskets``. Receipts are grown into
-    frequent-pattern trees by Spark's parallel FP-growth: each task takes the
-    products it is responsible for, and sets that are too rare are never formed.
-    The products frequent by themselves are listed on the Spark driver.
+    Returns ``products`` in ascending order and ``baskets``. Sets grow by one product at a
+    time: two frequent sets on a receipt that differ in their last product only make
+    a larger one. Every part of a frequent set is frequent, so none is missed, and
+    nothing is formed from rare ones.
     """
-    lines = order_details.where(F.col("product_id").isNotNull()).select(F.col("customer_order_id").alias("order_id"), "product_id")
-    # A product that is rare by itself is in no frequent set, so long receipts shrink before they are gathered.
-    held = lines.join(_receipt_ids(customer_order), "order_id", "left_semi").distinct()
-    held = stage(held, "held-products")
-    often = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets).select("product_id")
-    baskets = held.join(often, "product_id").groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-    baskets = stage(baskets.where(F.size("items") >= min_products).select("items"), "frequent-baskets")
-    # the least share that asks for ``min_baskets``; half a basket less keeps rounding from asking for one more
-    share = min(1.0, (min_baskets - 0.5) / max(baskets.count(), 1))
-    found = FPGrowth(itemsCol="items", minSupport=share).fit(baskets).freqItemsets
-    return (found.where((F.size("items") >= min_products) & (F.col("freq") >= min_baskets))
-            .select(F.array_sort("items").alias("products"), F.col("freq").alias("baskets")))
+    held = _baskets(customer_order, order_details)
+    held = stage(held.select("order_id", F.array().cast("array<bigint>").alias("others"), F.col("product_id").alias("last")), "held-sets")
+    found, size = [], 1
+    while True:
+        often = stage(held.groupBy("others", "last").agg(F.count(F.lit(1)).alias("baskets"))
+                      .where(F.col("baskets") >= min_baskets), "frequent-sets")
+        if size >= min_products:
+            found.append(often)
+        if often.isEmpty():
+            break
+        held = held.join(often.select("others", "last"), ["others", "last"], "left_semi")
+        held = stage(held, "held-sets")
+        held = held.repartition(tasks_for(held.count()), "order_id")
+        longer = held.select("order_id", "others", F.col("last").alias("next")).hint("merge")
+        held = (held.join(longer, ["order_id", "others"]).where(F.col("last") < F.col("next"))
+                .select("order_id", F.array_append("others", F.col("last")).alias("others"), F.col("next").alias("last")))
+        size += 1
+    if not found:
+        found = [often]  # empty, as no smaller set is frequent
+    return reduce(DataFrame.unionAll, found).select(F.array_append("others", F.col("last")).alias("products"), "baskets")

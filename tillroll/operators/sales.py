@@ -220,16 +220,18 @@ def category_sales_cube(customer_order: DataFrame, order_details: DataFrame, pro
 def products_bought_together(customer_order: DataFrame, order_details: DataFrame, k: int = 5) -> DataFrame:
     """For every product, the ``k`` others that share most receipts with it, with confidence and lift.
 
-    Each pair of a receipt's products is formed once, smaller id first, and
-    counted before the shuffle; the counts are then read from both sides.
+    Each pair of a receipt's products is formed once, smaller id first; the
+    counts are then read from both sides. Most pairs are rare, so they are
+    counted after the shuffle, by more tasks the more there are.
     """
-    lines = order_details.where(F.col("product_id").isNotNull()).select(
-        F.col("customer_order_id").alias("order_id"), "product_id")
-    baskets = stage(lines.join(_receipt_ids(customer_order), "order_id", "left_semi").distinct(), "baskets")
+    baskets = stage(_baskets(customer_order, order_details), "baskets")
     total = baskets.agg(F.count_distinct("order_id")).first()[0]
     held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
-    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
-    pairs = (baskets.join(other, "order_id").where(F.col("product_id") < F.col("companion_id"))
+    tasks = tasks_for(baskets.count())
+    dealt = baskets.repartition(tasks, "order_id")
+    other = dealt.select("order_id", F.col("product_id").alias("companion_id")).hint("merge")
+    pairs = (dealt.join(other, "order_id").where(F.col("product_id") < F.col("companion_id"))
+             .select("product_id", "companion_id").repartition(tasks, "product_id", "companion_id")
              .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("baskets")))
     both = pairs.select(F.explode(F.array(
         F.struct("product_id", "companion_id", "baskets"),

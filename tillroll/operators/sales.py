@@ -198,8 +198,8 @@ def category_sales_cube(customer_order: DataFrame, order_details: DataFrame, pro
     """
     known = product_category.join(category.select(F.col("id").alias("category_id")), "category_id", "left_semi")
     receipts = _receipt_ids(customer_order, "market_id", F.year("operation_time").alias("year"))
-    per_receipt = (order_details.withColumnRenamed("customer_order_id", "order_id")
-                   .join(known, "product_id", "left").join(receipts, "order_id")
+    lines = order_details.withColumnRenamed("customer_order_id", "order_id").join(known, "product_id", "left")
+    per_receipt = (lines.repartition(tasks_for(order_details.count()), "order_id").join(receipts.hint("merge"), "order_id")
                    .groupBy("order_id", "market_id", "year", "category_id")
                    .agg(F.sum("product_amount").alias("units"), F.sum(line_spend()).alias("revenue")))
     one_row = F.row_number().over(Window.partitionBy("order_id").orderBy("category_id")) == 1

@@ -69,3 +69,8 @@ def test_frequent_sets_are_read_from_storage(spark, small_dir):
 def test_tasks_grow_with_the_table(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, small_dir))
     assert [sales.tasks_for(rows, 100) for rows in (0, 99, 1000)] == [1, 1, 11]
+
+
+def test_titled_lines_are_not_sorted(spark, small_dir):
+    text = plan_text(jobs.receipt_lines_with_titles(spark, small_dir))
+    assert "ShuffledHashJoin" in text and "Sort" not in text

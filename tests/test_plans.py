@@ -65,7 +65,7 @@ def test_frequent_sets_are_read_from_storage(spark, small_dir):
     assert "Scan parquet" in text and "ExistingRDD" not in text
 
 
-@pytest.mark.parametrize("name", ["products_bought_together", "category_sales_cube"])
+@pytest.mark.parametrize("name", ["products_bought_together", "category_sales_cube", "personal_offers"])
 def test_tasks_grow_with_the_table(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, small_dir))
     assert [sales.tasks_for(rows, 100) for rows in (0, 99, 1000)] == [1, 1, 11]

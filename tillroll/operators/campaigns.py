@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.reconcile import with_position
-from tillroll.operators.sales import receipt_spend
+from tillroll.operators.sales import receipt_spend, tasks_for
 from tillroll.schema import MONEY_SUM
 from tillroll.session import stage
 
@@ -49,19 +49,22 @@ def personal_offers(companions: DataFrame, product: DataFrame, customer_account:
     ``companions`` lists for each ``product_id`` some ``companion_id`` with their ``lift``; a
     product's score is the sum of lift over the card holder's products. Own products
     go through the same aggregation as the suggested ones, marked as owned,
-    which saves a second join of the two.
+    which saves a second join of the two. A card holder's rows all meet in one task,
+    where they are summed up and ranked.
     """
     holders = customer_account.where(F.col("card_number").isNotNull()).select(F.col("person_id").alias("customer_id"))
     receipts = (customer_order.join(holders, "customer_id", "left_semi")
                 .select(F.col("id").alias("customer_order_id"), F.col("customer_id").alias("person_id")))
-    bought = stage(order_details.where(F.col("product_id").isNotNull()).join(receipts, "customer_order_id")
+    lines = order_details.where(F.col("product_id").isNotNull()).repartition(tasks_for(order_details.count()), "customer_order_id")
+    bought = stage(lines.join(receipts.hint("merge"), "customer_order_id")
                    .select("person_id", "product_id").distinct(), "bought-products")
-    suggested = (bought.join(companions.select("product_id", "companion_id", "lift"), "product_id")
+    offered = companions.join(product.select(F.col("id").alias("companion_id")), "companion_id", "left_semi")
+    suggested = (bought.join(offered.select("product_id", "companion_id", "lift"), "product_id")
                  .select("person_id", F.col("companion_id").alias("product_id"), "lift", F.lit(False).alias("owned")))
     owned = bought.select("person_id", "product_id", F.lit(0.0).alias("lift"), F.lit(True).alias("owned"))
-    scored = (suggested.unionByName(owned).groupBy("person_id", "product_id")
-              .agg(F.round(F.sum("lift"), 6).alias("score"), F.bool_or("owned").alias("owned")).where("NOT owned")
-              .join(product.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
+    tasks = tasks_for(6 * bought.count())  # a product has some five companions, and counts itself as owned
+    scored = (suggested.unionByName(owned).repartition(tasks, "person_id").groupBy("person_id", "product_id")
+              .agg(F.round(F.sum("lift"), 6).alias("score"), F.bool_or("owned").alias("owned")).where("NOT owned"))
     best = Window.partitionBy("person_id").orderBy(F.desc("score"), "product_id")
     return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("person_id", "rank", "product_id", "score"))

@@ -59,6 +59,12 @@ def test_search_keys_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_group_names_are_not_broadcast(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     from tillroll.llm.components import connected_components
     chain = [(i, i + 1) for i in range(100, 180)]

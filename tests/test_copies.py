@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tillroll.operators.copies import RangedCopy, differing_parts
+from tillroll.operators.copies import RangedCopy, differing_keys, differing_parts
 
 COLUMNS = "id long, product long, n int"
 
@@ -54,6 +54,25 @@ def test_only_differing_ranges_are_written(spark, tmp_path):
     assert len(list((tmp_path / "copy" / "rows").iterdir())) == 2
 
 
+def test_rows_are_computed_once_to_store_them(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    copy = RangedCopy(str(tmp_path / "copy"), table(spark, []).schema, "id", keys_per_part=10)
+    copy.store(table(spark, [(i, 1, 1) for i in range(50)]).mapInArrow(counted, COLUMNS))
+    assert read.value == 50 and copy.read(spark).count() == 50
+
+
+def test_rows_are_compared_with_one_shuffle(spark):
+    side = table(spark, [(1, 1, 1)])
+    plan = differing_keys(side, side, "id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_stopped_repair_changes_nothing(spark, tmp_path):
     rows = [(i, 1, 1) for i in range(50)]
     copy = RangedCopy(str(tmp_path / "copy"), table(spark, []).schema, "id", keys_per_part=10)

@@ -38,20 +38,23 @@ class RangedCopy:
         """The rows with the number of their range; rows without a key share range 0."""
         return rows.select(*self.schema.names, F.coalesce(F.expr(f"`{self.key}` div {self.keys_per_part}"), F.lit(0)).alias("part"))
 
-    def _store(self, rows: DataFrame, parts: DataFrame) -> None:
-        """Make ``rows`` the content of ``parts``, of which some may be empty."""
+    def _store(self, rows: DataFrame, parts: DataFrame | None = None) -> None:
+        """Make ``rows`` the content of ``parts``, of which some may be empty; if not given, of the ranges that have rows."""
         spark = rows.sparkSession
         version = f"{len(committed(spark, f'{self.folder}/parts')):06}-{uuid.uuid4().hex[:12]}"
         # rebalance: one file per range as far as possible, and several for a range that holds far more rows
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.folder}/rows/version={version}")
+        # Sorted, rows of one key lie side by side and take less room.
+        written = f"{self.folder}/rows/version={version}"
+        rows.hint("rebalance", "part").sortWithinPartitions("part", self.key).write.partitionBy("part").parquet(written, compression="zstd")
+        if parts is None:  # the folders tell, so the rows need not be computed again
+            parts = spark.read.schema(rows.schema).parquet(written).select("part").distinct()
         write_new(parts.select("part"), f"{self.folder}/parts/version={version}")  # from here on the version counts
 
     def store(self, rows: DataFrame) -> None:
         """Write a first copy of ``rows``."""
         if committed(rows.sparkSession, f"{self.folder}/parts"):
             raise FileExistsError(f"{self.folder} holds a copy already")
-        parted = self._parted(rows)
-        self._store(parted, parted.select("part").distinct())
+        self._store(self._parted(rows))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The copy's rows; files of replaced ranges are not read."""
@@ -62,18 +65,19 @@ class RangedCopy:
             *(f"{self.folder}/parts/{version}" for version in versions))
         current = parts.groupBy("part").agg(F.max("version").alias("version"))
         rows = spark.read.schema(StructType([*self.schema.fields, *PLACE])).parquet(f"{self.folder}/rows")
-        return rows.join(current, ["version", "part"]).select(*self.schema.names)
+        return rows.join(F.broadcast(current), ["version", "part"]).select(*self.schema.names)
 
     def repair(self, source: DataFrame) -> DataFrame:
         """Make the copy equal to ``source`` as a multiset of rows, and report the keys that differed.
 
         Returns the key, ``source_lines`` and ``copy_lines``, the rows that either side
-        held for it before. The numbers may be equal, as values can differ.
+        held for it before. The numbers may be equal, as values can differ. ``source`` is
+        read three times: store it first if it takes joins to build.
         """
         copy = self._parted(self.read(source.sparkSession))
         source = self._parted(source)
         parts = stage(differing_parts(source, copy), "differing-parts")
-        source, copy = (side.join(parts, "part", "left_semi") for side in (source, copy))
+        source, copy = (side.join(F.broadcast(parts), "part", "left_semi") for side in (source, copy))
         report = stage(differing_keys(source.drop("part"), copy.drop("part"), self.key), "differing-keys")
         if not parts.isEmpty():
             self._store(source, parts)
@@ -101,9 +105,10 @@ def differing_parts(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def differing_keys(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """The keys whose rows differ as multisets, null equal to null: ``source_lines`` and ``copy_lines`` each side holds."""
-    both = (source.select("*", F.lit(1).alias("_source"), F.lit(0).alias("_copy"))
-            .unionByName(copy.select("*", F.lit(0).alias("_source"), F.lit(1).alias("_copy"))))
-    rows = both.groupBy(*source.columns).agg(F.sum("_source").alias("_source"), F.sum("_copy").alias("_copy"))
+    both = source.withColumn("_of_source", F.lit(True)).unionByName(copy.withColumn("_of_source", F.lit(False)))
+    # Dealt out by key, the rows are in place for both sums: those of equal rows and those of a key.
+    rows = both.repartition(key).groupBy(*source.columns).agg(F.count_if("_of_source").alias("_source"),
+                                                              F.count_if(~F.col("_of_source")).alias("_copy"))
     keys = rows.groupBy(key).agg(F.sum("_source").alias("source_lines"), F.sum("_copy").alias("copy_lines"),
                                  F.max(F.col("_source") != F.col("_copy")).alias("_differ"))
     return keys.where("_differ").drop("_differ")
